@@ -67,12 +67,14 @@ def essential_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_records(typed_orders(order_feed(spark, data_dir)), is_essential())
 
 
-ESSENTIAL_ORDERS_TYPED_SQL = f"""
+TYPED_ORDERS_SQL = f"""
 SELECT {long_of('order_id')} AS order_id, {long_of('customer_id')} AS customer_id,
        essential_item, {long_of('timestamp')} AS "timestamp", {long_of('zipcode')} AS zip
-FROM order_feed WHERE essential_item = 'YES'
+FROM order_feed
 """
 
+ESSENTIAL_ORDERS_TYPED_SQL = TYPED_ORDERS_SQL + "WHERE essential_item = 'YES'\n"
+
 
 def flag_next_day_air(spark: SparkSession, data_dir: str, zip_code: int = NEXT_DAY_AIR_ZIP) -> DataFrame:
     """Retype the feed and flag orders shipping to ``zip_code`` for next-day air.

@@ -52,9 +52,14 @@ def read_json(
     return reader.json(_paths(paths))
 
 
+# An empty unquoted field is null and an empty quoted field an empty string:
+# only unquoted empties reach the parser as this never-occurring marker.
+CSV_NULL_MARKER = "\u0000"
+
 CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
+    "nullValue": CSV_NULL_MARKER,
     "multiLine": False,
     "mode": "PERMISSIVE",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -121,3 +126,16 @@ def register_files_as_table(
 
 def _sql_text(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
+    """The data files directly under a folder (hidden and marker files skipped), sorted by name."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and not name.startswith(("_", ".")) and name.endswith(suffix):
+            names.append(status.getPath().toString())
+    return sorted(names)

@@ -173,3 +173,23 @@ FROM t WHERE ts IS NOT NULL GROUP BY 1
 """
 
 STREAM_ORDER_UPSERT_SQL = ORDER_LATEST_STATE_UPSERT_SQL
+
+
+def start_incremental_order_load(
+    spark: SparkSession, input_dir: str, output_dir: str, max_files_per_trigger: int = 1, every: str = "0 seconds"
+):
+    """Start the incremental load as a long-running stream polling ``input_dir``.
+
+    Returns the running query; stop it at any time and restart it (here or
+    with ``incremental_order_load``) on the same folders without losing or
+    repeating input.
+    """
+    rows = typed_orders(feed_stream(spark, input_dir, max_files_per_trigger))
+    return (
+        rows.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{output_dir}/table")
+        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .trigger(processingTime=every)
+        .start()
+    )
