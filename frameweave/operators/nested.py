@@ -245,11 +245,11 @@ def relationalize(
         flat.withColumn(link, F.monotonically_increasing_id()).write.mode("errorifexists").parquet(staging_path)
         staged = spark.read.parquet(staging_path)
     tables: dict[str, DataFrame] = {}
-    _normalise(staged, root_name, link, tables)
+    _normalise(staged, root_name, root_name, link, tables)
     return tables
 
 
-def _normalise(frame: DataFrame, name: str, link: str, tables: dict[str, DataFrame]) -> None:
+def _normalise(frame: DataFrame, name: str, root_name: str, link: str, tables: dict[str, DataFrame]) -> None:
     arrays = [f for f in frame.schema.fields if isinstance(f.dataType, ArrayType)]
     root_cols = []
     for f in frame.schema.fields:
@@ -265,7 +265,7 @@ def _normalise(frame: DataFrame, name: str, link: str, tables: dict[str, DataFra
     tables[name] = frame.select(*root_cols)
 
     for f in arrays:
-        child_name = f"{name}_{f.name.replace('.', '_')}"
+        child_name = f"{root_name}_{f.name.replace('.', '_')}"
         exploded = frame.select(
             F.col(link).alias("id"),
             F.posexplode(P.column([f.name])).alias("index", "val"),
@@ -281,7 +281,7 @@ def _normalise(frame: DataFrame, name: str, link: str, tables: dict[str, DataFra
         child = exploded.select(*cols)
         if any(isinstance(x.dataType, ArrayType) for x in child.schema.fields):
             child = child.withColumn(link, F.to_json(F.struct("id", "index")))
-            _normalise(child, child_name, link, tables)
+            _normalise(child, child_name, root_name, link, tables)
         else:
             if child_name in tables:
                 raise ValueError(f"table name {child_name!r} occurs twice")
