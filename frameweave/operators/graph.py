@@ -56,14 +56,15 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     # Converged when every node has at most one smaller neighbour and no
-    # edge points at a node that itself points further down: each component
-    # is then a star centred on its smallest node.
-    parents = e.select(F.col("lo").alias("p")).distinct()
-    children = e.select(F.col("hi").alias("p")).distinct()
-    if parents.join(children, "p").limit(1).count() > 0:
-        return False
-    multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return multi.limit(1).count() == 0
+    # node is both someone's smaller neighbour and someone's larger one:
+    # each component is then a star centred on its smallest node.  One
+    # aggregation answers both questions.
+    ends = e.select(F.col("hi").alias("node"), F.lit(1).alias("up")).unionByName(
+        e.select(F.col("lo").alias("node"), F.lit(0).alias("up"))
+    )
+    per = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count_if(F.col("up") == 0).alias("downs"))
+    bad = per.where((F.col("ups") > 1) | ((F.col("ups") >= 1) & (F.col("downs") >= 1)))
+    return bad.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -80,9 +81,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     loops = clean.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     e = _canonical(clean).checkpoint()
     for _ in range(MAX_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint()
     else:
         raise RuntimeError("connected components did not converge")
     labelled = e.select(F.col("hi").alias("node"), F.col("lo").alias("component"))

@@ -62,13 +62,28 @@ def json_kind(v: Column) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
-    """True when a VARIANT holds a JSON object."""
+    """True when a VARIANT holds a JSON object (inspects its type; prefer ``json_object_text``)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+def json_object_text(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (as ``v``) into a JSON object.
+
+    Valid JSON whose first non-blank character is ``{`` is an object, so a
+    cheap anchored pattern on the text replaces inspecting the parsed value.
+    """
+    return v.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+
+
 def json_object_rows(df: DataFrame, column: str, value_name: str = "_doc") -> DataFrame:
-    """Keep rows whose text parses as a JSON object, adding the parsed VARIANT."""
-    return df.withColumn(value_name, json_value(P.column(column))).where(is_json_object(F.col(value_name)))
+    """Keep rows whose text parses as a JSON object, adding the parsed VARIANT.
+
+    The text is parsed once, in its own projection, and every later field
+    extraction reads that value.
+    """
+    text = P.column(column)
+    parsed = df.withColumn(value_name, json_value(text))
+    return parsed.where(json_object_text(text, F.col(value_name)))
 
 
 # --- schema inference ----------------------------------------------------------------------
@@ -124,8 +139,8 @@ def infer_json_schema(df: DataFrame, column: str) -> StructType:
     Fields come back sorted by name.  Text that is null, malformed or not an
     object is ignored.  An all-empty column gives an empty struct.
     """
-    v = json_value(P.column(column))
-    agg = df.where(is_json_object(v)).agg(F.schema_of_variant_agg(v).alias("s")).first()
+    docs = json_object_rows(df.select(P.column(column).alias("_text")), "_text")
+    agg = docs.agg(F.schema_of_variant_agg("_doc").alias("s")).first()
     text = agg["s"] if agg is not None else None
     if not text or text == "VOID":
         return StructType([])
@@ -163,7 +178,7 @@ def _convert_variant(v: Column, dtype: DataType) -> Column:
     """Convert a VARIANT to a Spark type one field at a time, so one bad field spoils nothing else."""
     if isinstance(dtype, StructType):
         fields = [_convert_variant(F.try_variant_get(v, f"$.{_json_key(f.name)}", "variant"), f.dataType).alias(f.name) for f in dtype.fields]
-        return F.when(is_json_object(v), F.struct(*fields))
+        return F.when(v.isNotNull() & ~F.is_variant_null(v), F.struct(*fields))
     if isinstance(dtype, ArrayType):
         items = F.try_variant_get(v, "$", "array<variant>")
         return F.transform(items, lambda e: _convert_variant(e, dtype.elementType))
@@ -181,10 +196,12 @@ def unbox_json(df: DataFrame, path: str, schema: StructType | None = None) -> Da
     if len(segs) != 1:
         raise ValueError("unbox_json works on a top-level field")
     schema = schema if schema is not None else infer_json_schema(df, segs[0])
-    v = json_value(P.column(segs))
-    parsed = F.when(is_json_object(v), _convert_variant(v, schema) if schema.fields else F.lit(None))
-    cols = [parsed.alias(f.name) if f.name == segs[0] else P.column([f.name]) for f in df.schema.fields]
-    return df.select(*cols)
+    text = P.column(segs)
+    parsed = df.withColumn("_unbox", json_value(text))
+    value = _convert_variant(F.col("_unbox"), schema) if schema.fields else F.lit(None)
+    unboxed = F.when(json_object_text(text, F.col("_unbox")), value)
+    cols = [unboxed.alias(f.name) if f.name == segs[0] else P.column([f.name]) for f in df.schema.fields]
+    return parsed.select(*cols)
 
 
 # --- flattening ----------------------------------------------------------------------------

@@ -11,10 +11,11 @@ key and no list of produce needs to be known in advance.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from frameweave.functions.parsing import parse_long
 from frameweave.operators.fields import drop_null_fields, split_fields
-from frameweave.operators.nested import flatten_structs, is_json_object, json_value, unbox_json
+from frameweave.operators.nested import flatten_structs, json_object_text, json_value, unbox_json
 from frameweave.operators.rows import split_rows
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
@@ -27,6 +28,8 @@ NON_PRODUCE_KEYS = ["counted_at", "recall_note"]
 PAPAYA_LOW = 100
 PAPAYA_HIGH = 200
 SPLIT_NAMES = ("matched", "rest")
+# The payload field the split reads, as text (quoted values' content, numbers' digits).
+PAPAYA_SCHEMA = StructType([StructField("papaya", StringType(), True)])
 
 
 def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +61,13 @@ def latest_stock_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     partially aggregated ``max``, and only winners are summed.
     """
     rows = stock_levels(spark, data_dir).where(F.col("warehouse_loc").isNotNull())
-    v = json_value(F.col("data"))
-    counted = rows.select(
+    parsed = rows.withColumn("_v", json_value(F.col("data")))
+    counted = parsed.select(
         "warehouse_loc",
         "data",
-        F.when(is_json_object(v), _text(F.try_variant_get(v, "$.counted_at", "variant"))).alias("counted_at"),
+        F.when(
+            json_object_text(F.col("data"), F.col("_v")), _text(F.try_variant_get("_v", "$.counted_at", "variant"))
+        ).alias("counted_at"),
     ).where(F.col("counted_at").isNotNull())
     latest = counted.groupBy("warehouse_loc").agg(F.max(F.struct("counted_at", "data")).alias("w"))
     counts = F.filter(
@@ -110,12 +115,12 @@ def stock_totals_by_produce(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeated rows count each time; one pass, partially aggregated per key.
     """
-    v = json_value(F.col("data"))
-    entries = (
-        stock_levels(spark, data_dir)
-        .select(F.explode(F.when(is_json_object(v), produce_entries(v))).alias("produce", "value"))
-        .withColumn("n", produce_count(F.col("value")))
-    )
+    parsed = stock_levels(spark, data_dir).withColumn("_v", json_value(F.col("data")))
+    entries = parsed.select(
+        F.explode(F.when(json_object_text(F.col("data"), F.col("_v")), produce_entries(F.col("_v")))).alias(
+            "produce", "value"
+        )
+    ).withColumn("n", produce_count(F.col("value")))
     return entries.groupBy("produce").agg(
         F.count("n").alias("n_counts"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_units"),
@@ -131,9 +136,12 @@ FROM e GROUP BY produce
 """
 
 
-def flattened_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stock rows with the payload parsed (schema inferred from all rows) and flattened to ``data.<key>`` columns."""
-    return flatten_structs(unbox_json(stock_levels(spark, data_dir), "data"))
+def flattened_stock(spark: SparkSession, data_dir: str, schema: StructType | None = None) -> DataFrame:
+    """Stock rows with the payload parsed and flattened to ``data.<key>`` columns.
+
+    Without a schema it is inferred from all rows; with one, only its fields are read.
+    """
+    return flatten_structs(unbox_json(stock_levels(spark, data_dir), "data", schema))
 
 
 def split_stock_rows(flat: DataFrame) -> dict[str, DataFrame]:
@@ -146,10 +154,11 @@ def split_stock_rows(flat: DataFrame) -> dict[str, DataFrame]:
 
 
 def stock_rows_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two sides of the papaya split, labelled, as one table: warehouse_loc, papaya text, side."""
-    flat = flattened_stock(spark, data_dir)
-    if "data.papaya" not in flat.columns:
-        flat = flat.withColumn("data.papaya", F.lit(None).cast("string"))
+    """The two sides of the papaya split, labelled, as one table: warehouse_loc, papaya text, side.
+
+    Only the papaya field is read from each payload, so no inference pass is needed.
+    """
+    flat = flattened_stock(spark, data_dir, PAPAYA_SCHEMA)
     sides = split_stock_rows(flat)
     out = None
     for name, part in sides.items():

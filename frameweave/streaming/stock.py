@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from frameweave.operators.nested import is_json_object, json_value
+from frameweave.operators.nested import json_object_text, json_value
 from frameweave.plans.stock import LATEST_STOCK_PER_WAREHOUSE_SQL, produce_count, produce_entries
 from frameweave.session import scratch_path
 from frameweave.streaming.runner import latest_changes, parquet_stream, table_file_glob, update_change_log
@@ -30,16 +30,12 @@ def stream_latest_stock_to(
     only for the current winners when the table is read.
     """
     stream = parquet_stream(spark, input_path, STOCK_SCHEMA, max_files_per_trigger)
-    v = json_value(F.col("data"))
-    counted_at = F.try_variant_get(v, "$.counted_at", "variant")
-    rows = stream.where(F.col("warehouse_loc").isNotNull()).select(
+    parsed = stream.where(F.col("warehouse_loc").isNotNull()).withColumn("_v", json_value(F.col("data")))
+    counted_at = F.try_variant_get("_v", "$.counted_at", "variant")
+    usable = json_object_text(F.col("data"), F.col("_v")) & ~F.is_variant_null(counted_at)
+    rows = parsed.select(
         "warehouse_loc",
-        F.struct(
-            F.when(is_json_object(v) & ~F.is_variant_null(counted_at), F.try_variant_get(counted_at, "$", "string")).alias(
-                "counted_at"
-            ),
-            F.col("data"),
-        ).alias("w"),
+        F.struct(F.when(usable, F.try_variant_get(counted_at, "$", "string")).alias("counted_at"), F.col("data")).alias("w"),
     ).where(F.col("w.counted_at").isNotNull())
     best = rows.groupBy("warehouse_loc").agg(F.max("w").alias("w")).select("warehouse_loc", "w.*")
     update_change_log(best, f"{output_dir}/table", f"{output_dir}/checkpoint")
