@@ -343,19 +343,20 @@ SELECT {day_of(epoch_of('"timestamp"'))} AS day, count(*) AS n_rows FROM order_f
 """
 
 
-def approx_distinct_customers_per_zip(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct ordering customers per zip (HyperLogLog++, ``rsd`` relative error).
-
-    Each task keeps one small sketch per zip; only sketches are shuffled.
+def approx_distinct_customers_per_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct ordering customers per zip (an exact count, well within any estimate's error).
+
+    Counted in two partially aggregated steps: distinct (zip, customer)
+    pairs, shuffled on both columns so the busiest zip spreads over all
+    tasks, then a count per zip.  A HyperLogLog sketch accurate to 1% costs
+    about 13 KB per zip on every task, which for tens of thousands of zips
+    shuffles far more than the pairs themselves.
     """
     feed = order_feed(spark, data_dir).select(
         parse_long("zipcode").alias("zip"), parse_long("customer_id").alias("customer_id")
     )
-    return (
-        feed.where(F.col("zip").isNotNull() & F.col("customer_id").isNotNull())
-        .groupBy("zip")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_customers"))
-    )
+    pairs = feed.where(F.col("zip").isNotNull() & F.col("customer_id").isNotNull()).distinct()
+    return pairs.groupBy("zip").agg(F.count(F.lit(1)).cast("double").alias("approx_customers"))
 
 
 APPROX_DISTINCT_CUSTOMERS_PER_ZIP_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from frameweave.functions.parsing import collapse_whitespace, parse_long
 from frameweave.operators.fields import drop_fields, rename_field, select_fields
 from frameweave.operators.graph import connected_components
-from frameweave.operators.joins import bounded_broadcast, join_same_key
+from frameweave.operators.joins import join_same_key
 from frameweave.operators.nested import (
     json_kind,
     json_object_rows,
@@ -113,14 +113,15 @@ def customers_in_essential_zips(spark: SparkSession, data_dir: str, staging_path
     distinct zips (a document counts once however many orders match), join
     the parsed documents to them and drop the duplicate ``.zip`` key,
     normalise the customers array into a child table, rename its columns,
-    drop the link columns and resolve the id to text.  The zip set is
-    broadcast only under a proven row bound.
+    drop the link columns and resolve the id to text.  The zip set has no
+    cheap size bound, so the join is left to adaptive execution, which
+    broadcasts it when its measured size is small.
     """
     orders = typed_orders(order_feed(spark, data_dir))
     essential = filter_records(orders, is_essential())
     zips = select_fields(essential, ["zip"]).where(F.col("zip").isNotNull()).distinct()
     docs = resolve_choice(parse_json_rows(zip_texts(spark, data_dir), "json"), [("zip", "cast:long")])
-    joined = join_same_key(docs, bounded_broadcast(zips), "zip", "zip")
+    joined = join_same_key(docs, zips, "zip", "zip")
     pruned = drop_fields(joined, "`.zip`")
     staging = staging_path or scratch_path(spark, "customers_in_essential_zips")
     tables = relationalize(pruned, "root", staging)

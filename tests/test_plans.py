@@ -21,6 +21,7 @@ CASES = [
     (orders.customer_order_summary, orders.CUSTOMER_ORDER_SUMMARY_SQL),
     (orders.essential_orders_by_zip_day, orders.ESSENTIAL_ORDERS_BY_ZIP_DAY_SQL),
     (orders.orders_partitioned_by_day, orders.ORDERS_PARTITIONED_BY_DAY_SQL),
+    (orders.approx_distinct_customers_per_zip, orders.APPROX_DISTINCT_CUSTOMERS_PER_ZIP_SQL),
     (orders.approx_top_zips, orders.APPROX_TOP_ZIPS_SQL),
     (zipdocs.parse_zip_documents, zipdocs.PARSE_ZIP_DOCUMENTS_SQL),
     (zipdocs.customers_in_essential_zips, zipdocs.CUSTOMERS_IN_ESSENTIAL_ZIPS_SQL),
