@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     ByteType,
     DataType,
     DecimalType,
@@ -21,11 +20,8 @@ from pyspark.sql.types import (
     FloatType,
     IntegerType,
     LongType,
-    MapType,
     ShortType,
     StringType,
-    StructType,
-    VariantType,
 )
 
 from frameweave import paths as P
@@ -75,13 +71,7 @@ def observed_type(c: Column, dtype: DataType) -> Column:
             .when(c.rlike(SIGNED_FRACTION), "double")
             .otherwise("string")
         )
-    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
-        label = "bigint"
-    elif isinstance(dtype, (FloatType, DoubleType, DecimalType)):
-        label = "double"
-    else:
-        label = dtype.simpleString()
-    return F.when(c.isNull(), "null").otherwise(label)
+    return F.when(c.isNull(), "null").otherwise(_typed_label(dtype))
 
 
 def profile_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -165,10 +155,6 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 # --- type inference for text columns ------------------------------------------------------
 
-# Inferred-type names, narrowest first.
-INFERRED_ORDER = ("int", "bigint", "double", "string")
-
-
 def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, str]:
     """Infer a type for each text column from every row, in one aggregate pass.
 
@@ -204,10 +190,3 @@ def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> dic
         else:
             out[name] = "string"
     return out
-
-
-def spark_type_label(dtype: DataType) -> str:
-    """A short SQL name for a type (``int``, ``bigint``, ``double``, ``string``...)."""
-    if isinstance(dtype, (StructType, ArrayType, MapType, VariantType, BooleanType)):
-        return dtype.simpleString()
-    return dtype.simpleString()
