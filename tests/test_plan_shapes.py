@@ -62,7 +62,7 @@ def test_versions_of_an_order_take_one_shuffle(spark, odd):
     assert p.count("Exchange hashpartitioning") == 1
 
 
-def test_small_reference_table_is_broadcast(spark, odd):
+def test_small_lookup_table_is_broadcast(spark, odd):
     p = plan(legislators.active_memberships_per_org(spark, odd))
     assert "BroadcastHashJoin" in p
     assert "BroadcastExchange" in p and "organizations.parquet" in p.split("BroadcastExchange", 1)[1]
