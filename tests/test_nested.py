@@ -103,3 +103,21 @@ def test_relationalize_without_key_stages_generated_ids(spark, tmp_dir):
     subs = tables["root_items_val_sub"].collect()
     assert len(subs) == 4 and {json.loads(r.id)["index"] for r in subs} == {0}
     assert len({json.loads(r.id)["id"] for r in subs}) == 2
+
+
+def test_flatten_then_nest_restores_the_leaves(spark):
+    from frameweave.operators.fields import apply_mapping
+
+    df = spark.createDataFrame(
+        [Row(k=1, provider=Row(id=7, name="A", zip=None), charges=Row(covered=1.5)), Row(k=2, provider=Row(id=None, name=None, zip=9), charges=None)],
+        "k long, provider struct<id:bigint,name:string,zip:bigint>, charges struct<covered:double>",
+    )
+    flat = flatten_structs(df)
+    assert flat.columns == ["k", "provider.id", "provider.name", "provider.zip", "charges.covered"]
+    mapping = [(f"`{c}`", t, c, t) for c, t in flat.dtypes]
+    nested = apply_mapping(flat, mapping)
+    assert nested.schema.simpleString() == df.schema.simpleString()
+    got = {r.k: r for r in nested.collect()}
+    assert got[1] == Row(k=1, provider=Row(id=7, name="A", zip=None), charges=Row(covered=1.5))
+    assert got[2].provider == Row(id=None, name=None, zip=9)
+    assert got[2].charges == Row(covered=None)  # a null struct comes back as a struct of nulls
