@@ -148,6 +148,18 @@ FROM order_feed
 """
 
 
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows per first failing validation check (``reason`` null for rows that pass).
+
+    One pass over the feed, partially aggregated into at most six groups.
+    """
+    reasons = order_feed(spark, data_dir).select(validation_reason().alias("reason"))
+    return reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+QUARANTINE_REASON_COUNTS_SQL = f"SELECT reason, count(*) AS n_rows FROM ({QUARANTINE_BAD_ORDERS_SQL}) GROUP BY reason"
+
+
 # --- duplicates and versions ---------------------------------------------------------------
 
 

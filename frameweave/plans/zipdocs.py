@@ -338,3 +338,47 @@ t AS (
   UNION ALL SELECT 'customers[].since', {_duck_kind("json_extract(e, '$.since')")} FROM el)
 SELECT path, json_type, count(*) AS n_values FROM t GROUP BY ALL
 """
+
+
+def orders_outside_customer_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders shipped to a zip under which their (known) customer is not listed.
+
+    An address cross-check between the feed and the documents: distinct
+    (order_id, customer_id, zip) of the feed, with all three readable as
+    integers, whose customer appears in some document but never under that
+    zip.  Both sides are reduced to distinct keys before the joins; the
+    busy wholesale account is a skewed key that adaptive execution splits.
+    """
+    listed = (
+        customer_entries(spark, data_dir)
+        .where(F.col("customer_id").isNotNull() & F.col("zip").isNotNull())
+        .select("customer_id", "zip")
+        .distinct()
+    )
+    known = listed.select("customer_id").distinct()
+    orders = (
+        order_feed(spark, data_dir)
+        .select(
+            parse_long("order_id").alias("order_id"),
+            parse_long("customer_id").alias("customer_id"),
+            parse_long("zipcode").alias("zip"),
+        )
+        .where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("zip").isNotNull())
+        .distinct()
+    )
+    return (
+        orders.join(known, "customer_id", "left_semi")
+        .join(listed, ["customer_id", "zip"], "left_anti")
+        .select("order_id", "customer_id", "zip")
+    )
+
+
+ORDERS_OUTSIDE_CUSTOMER_ZIPS_SQL = f"""
+WITH l AS (SELECT DISTINCT customer_id, zip FROM ({ENTRIES_SQL}) WHERE customer_id IS NOT NULL AND zip IS NOT NULL),
+o AS (SELECT DISTINCT {long_of('order_id')} AS order_id, {long_of('customer_id')} AS customer_id,
+                      {long_of('zipcode')} AS zip FROM order_feed)
+SELECT order_id, customer_id, zip FROM o
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND zip IS NOT NULL
+  AND customer_id IN (SELECT customer_id FROM l)
+  AND NOT EXISTS (SELECT 1 FROM l WHERE l.customer_id = o.customer_id AND l.zip = o.zip)
+"""

@@ -15,6 +15,7 @@ CASES = [
     (orders.essential_orders_typed, orders.ESSENTIAL_ORDERS_TYPED_SQL),
     (orders.flag_next_day_air, orders.FLAG_NEXT_DAY_AIR_SQL),
     (orders.quarantine_bad_orders, orders.QUARANTINE_BAD_ORDERS_SQL),
+    (orders.quarantine_reason_counts, orders.QUARANTINE_REASON_COUNTS_SQL),
     (orders.dedupe_order_feed, orders.DEDUPE_ORDER_FEED_SQL),
     (orders.order_corrections, orders.ORDER_CORRECTIONS_SQL),
     (orders.order_latest_state_upsert, orders.ORDER_LATEST_STATE_UPSERT_SQL),
@@ -27,6 +28,7 @@ CASES = [
     (zipdocs.customers_in_essential_zips, zipdocs.CUSTOMERS_IN_ESSENTIAL_ZIPS_SQL),
     (zipdocs.customer_directory, zipdocs.CUSTOMER_DIRECTORY_SQL),
     (zipdocs.orders_without_known_customer, zipdocs.ORDERS_WITHOUT_KNOWN_CUSTOMER_SQL),
+    (zipdocs.orders_outside_customer_zips, zipdocs.ORDERS_OUTSIDE_CUSTOMER_ZIPS_SQL),
     (zipdocs.customer_moves, zipdocs.CUSTOMER_MOVES_SQL),
     (zipdocs.zip_customer_counts, zipdocs.ZIP_CUSTOMER_COUNTS_SQL),
     (zipdocs.customer_zip_clusters, zipdocs.CUSTOMER_ZIP_CLUSTERS_SQL),
