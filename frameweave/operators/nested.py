@@ -177,7 +177,10 @@ def _json_key(name: str) -> str:
 def _convert_variant(v: Column, dtype: DataType) -> Column:
     """Convert a VARIANT to a Spark type one field at a time, so one bad field spoils nothing else."""
     if isinstance(dtype, StructType):
-        fields = [_convert_variant(F.try_variant_get(v, f"$.{_json_key(f.name)}", "variant"), f.dataType).alias(f.name) for f in dtype.fields]
+        fields = [
+            _convert_variant(F.try_variant_get(v, f"$.{_json_key(f.name)}", "variant"), f.dataType).alias(f.name)
+            for f in dtype.fields
+        ]
         return F.when(v.isNotNull() & ~F.is_variant_null(v), F.struct(*fields))
     if isinstance(dtype, ArrayType):
         items = F.try_variant_get(v, "$", "array<variant>")
@@ -291,8 +294,7 @@ def _normalise(frame: DataFrame, name: str, root_name: str, link: str, tables: d
         cols = [F.col("id"), F.col("index")]
         if isinstance(elem, StructType):
             for path, _ in P.leaves(elem):
-                cols.append(F.col("val").getField(path[0]) if len(path) == 1 else _get(F.col("val"), path))
-                cols[-1] = cols[-1].alias(".".join((f.name, "val") + path))
+                cols.append(_get(F.col("val"), path).alias(".".join((f.name, "val") + path)))
         else:
             cols.append(F.col("val").alias(f"{f.name}.val"))
         child = exploded.select(*cols)
