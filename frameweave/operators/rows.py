@@ -23,7 +23,8 @@ def filter_records(df: DataFrame, predicate: Column | str | Callable[[dict], boo
     """Keep the records for which a predicate holds.
 
     A Column or SQL string is evaluated by Spark and pushed down.  A Python
-    callable receives each record as a dict; a null or false answer drops it.
+    callable receives each record as a dict (null fields as None); a false
+    answer drops it.
     """
     if isinstance(predicate, (Column, str)):
         return df.where(predicate)
@@ -32,7 +33,7 @@ def filter_records(df: DataFrame, predicate: Column | str | Callable[[dict], boo
 
     @F.pandas_udf("boolean")
     def keep(batch: pd.DataFrame) -> pd.Series:
-        records = batch.to_dict("records")
+        records = batch.astype(object).where(batch.notna(), None).to_dict("records")
         return pd.Series([bool(fn(r)) for r in records], dtype="boolean")
 
     return df.where(keep(F.struct(*[P.column([n]) for n in names])))
@@ -141,7 +142,8 @@ def map_records(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            records = [fn(dict(r)) for r in batch.to_dict("records")]
+            rows = batch.astype(object).where(batch.notna(), None).to_dict("records")
+            records = [fn(dict(r)) for r in rows]
             yield pd.DataFrame.from_records(
                 [[r.get(n) for n in names] for r in records], columns=names
             )

@@ -26,6 +26,8 @@ def test_filter_records_with_python_predicate_matches_column_predicate(spark):
     col = filter_records(df, df.name == "sam")
     assert sorted(py.collect()) == sorted(col.collect())
     assert where_sql(df, "age = 15 or age = 40").count() == 2
+    with_nulls = spark.createDataFrame([("a", None), ("b", 3)], "name string, age long")
+    assert [r.name for r in filter_records(with_nulls, lambda r: r["age"] is None).collect()] == ["a"]
 
 
 def test_split_rows_partitions_the_input(spark):
@@ -48,7 +50,7 @@ def test_require_not_null_and_preview(spark):
 
 
 def test_map_records_sets_field_on_some_records(spark):
-    df = spark.createDataFrame([(1006, 75034), (1005, 75091)], "order_id long, zip long")
+    df = spark.createDataFrame([(1006, 75034), (1005, 75091), (None, None)], "order_id long, zip long")
 
     def next_day_air(rec):
         if rec["zip"] == 75034:
@@ -57,7 +59,7 @@ def test_map_records_sets_field_on_some_records(spark):
 
     out = map_records(df, next_day_air, [StructField("next_day_air", BooleanType())])
     got = {r.order_id: r.next_day_air for r in out.collect()}
-    assert got == {1006: True, 1005: None}
+    assert got == {1006: True, 1005: None, None: None}
 
 
 def test_scalar_udf_skips_nulls(spark):
