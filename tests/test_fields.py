@@ -111,3 +111,16 @@ def test_split_fields_keeps_keys_on_both_sides(spark):
     parts = split_fields(df, ["s", "p"], "a", "b", keep=["loc"])
     assert parts["a"].columns == ["s", "p", "loc"]
     assert parts["b"].columns == ["loc", "m"]
+
+
+def test_leading_dot_and_backtick_names(spark):
+    from frameweave.paths import split_path
+
+    assert split_path("`.k`") == [".k"]
+    assert split_path("`a``b`.c") == ["a`b", "c"]
+    df = spark.createDataFrame([(1, 2, 3)], "`.k` int, `a``b` int, c int")
+    assert select_fields(df, ["`a``b`", "`.k`"]).columns == ["a`b", ".k"]
+    assert drop_fields(df, "`.k`").columns == ["a`b", "c"]
+    assert rename_field(df, "`a``b`", "ab").columns == [".k", "ab", "c"]
+    with pytest.raises(KeyError):
+        select_fields(df, ["missing"])

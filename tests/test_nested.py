@@ -121,3 +121,9 @@ def test_flatten_then_nest_restores_the_leaves(spark):
     assert got[1] == Row(k=1, provider=Row(id=7, name="A", zip=None), charges=Row(covered=1.5))
     assert got[2].provider == Row(id=None, name=None, zip=9)
     assert got[2].charges == Row(covered=None)  # a null struct comes back as a struct of nulls
+
+
+def test_keyed_relationalize_needs_no_shuffle(spark):
+    tables = relationalize(_nested(spark), "root", key="key")
+    for name, table in tables.items():
+        assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString(), name
