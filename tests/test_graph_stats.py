@@ -50,6 +50,18 @@ def test_exact_median_matches_numpy_including_a_hot_group(spark):
     assert "nulls" not in got
 
 
+def test_exact_median_narrows_brackets_of_big_groups(spark):
+    rng = np.random.default_rng(5)
+    hot = [float(v) for v in rng.normal(1000.0, 300.0, 30001).round(2)]
+    ties = [5.0] * 9000 + [1.0] * 4000 + [9.0] * 4001
+    rows = [("hot", v) for v in hot] + [("ties", v) for v in ties] + [("small", v) for v in (3.0, 1.0, 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.n, r.median) for r in exact_median(df, "g", "x", accuracy=1000, max_bracket=40).collect()}
+    assert got["hot"] == (30001, float(np.median(hot)))
+    assert got["ties"] == (17001, 5.0)
+    assert got["small"] == (3, 2.0)
+
+
 def test_linear_fit_recovers_a_line(spark):
     rows = [("a", float(x), 3.0 + 2.0 * x) for x in range(40)] + [("b", 1.0, None)]
     fit = {r.g: r for r in linear_fit(spark.createDataFrame(rows, "g string, x double, y double"), "g", "x", "y").collect()}
