@@ -77,7 +77,7 @@ def latest_stock_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select(
         "warehouse_loc",
         F.col("w.counted_at").alias("counted_at"),
-        F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x).alias("total_units"),
+        F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: F.try_add(acc, x)).alias("total_units"),
         F.size(counts).cast("long").alias("n_products"),
     )
 
@@ -114,6 +114,7 @@ def stock_totals_by_produce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per produce key over all parsed payloads: readable counts, their total, unreadable values.
 
     Repeated rows count each time; one pass, partially aggregated per key.
+    Totals that overflow 64 bits come back null instead of failing the job.
     """
     parsed = stock_levels(spark, data_dir).withColumn("_v", json_value(F.col("data")))
     entries = parsed.select(
@@ -123,7 +124,7 @@ def stock_totals_by_produce(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("n", produce_count(F.col("value")))
     return entries.groupBy("produce").agg(
         F.count("n").alias("n_counts"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_units"),
+        F.when(F.count("n") == 0, F.lit(0).cast("long")).otherwise(F.try_sum("n")).alias("total_units"),
         F.count_if(F.col("n").isNull()).alias("n_unreadable"),
     )
 

@@ -46,7 +46,7 @@ def stream_latest_stock_to(
     return latest.select(
         "warehouse_loc",
         "counted_at",
-        F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x).alias("total_units"),
+        F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: F.try_add(acc, x)).alias("total_units"),
         F.size(counts).cast("long").alias("n_products"),
     )
 

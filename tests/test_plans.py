@@ -124,3 +124,14 @@ def test_zip_root_table_links_rebuild_arrays(spark, odd, tmp_dir):
     assert rebuilt.where("m + 1 != n").count() == 0
     assert child.count() == docs.select(F.sum(F.size("customers"))).first()[0]
     assert zipdocs.zip_documents_root_table(spark, odd).columns == ["zip", "customers"]
+
+
+def test_stock_totals_survive_overflowing_counts(spark, tmp_dir):
+    # Made-up payloads whose counts overflow a 64-bit total.
+    big = "9223372036854775807"
+    rows = [("TX", f'{{"kiwi":"{big}","fig":"1","counted_at":"2023-01-01T00:00:00"}}'), ("TX", f'{{"kiwi":{big}}}')]
+    spark.createDataFrame(rows, "warehouse_loc string, data string").write.parquet(f"{tmp_dir}/stock_levels.parquet")
+    totals = {r.produce: (r.n_counts, r.total_units) for r in stock.stock_totals_by_produce(spark, tmp_dir).collect()}
+    assert totals == {"kiwi": (2, None), "fig": (1, 1)}
+    latest = stock.latest_stock_per_warehouse(spark, tmp_dir).collect()
+    assert [(r.total_units, r.n_products) for r in latest] == [(None, 2)]
