@@ -222,8 +222,13 @@ VERSION_ORDER = ["timestamp", "essential_item", "zipcode", "customer_id"]
 
 
 def merge_order_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch of raw feed rows into the keyed table of latest versions."""
-    return merge_latest(current, latest_order_versions(batch), "order_id", VERSION_ORDER)
+    """Upsert a batch of raw feed rows into the keyed table of latest versions.
+
+    The batch is reduced to one version per order first; into an empty table
+    that is the whole merge.
+    """
+    versions = latest_order_versions(batch)
+    return versions if current is None else merge_latest(current, versions, "order_id", VERSION_ORDER)
 
 
 def typed_latest_orders(versions: DataFrame) -> DataFrame:
