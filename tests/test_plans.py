@@ -135,3 +135,14 @@ def test_stock_totals_survive_overflowing_counts(spark, tmp_dir):
     assert totals == {"kiwi": (2, None), "fig": (1, 1)}
     latest = stock.latest_stock_per_warehouse(spark, tmp_dir).collect()
     assert [(r.total_units, r.n_products) for r in latest] == [(None, 2)]
+
+
+def test_order_versions_merge_in_any_split_and_order(spark, odd):
+    feed = orders.order_feed(spark, odd).withColumn("_part", F.pmod(F.xxhash64("order_id", "timestamp", "zipcode"), F.lit(3)))
+    parts = [feed.where(F.col("_part") == i).drop("_part") for i in range(3)]
+    want = sorted(map(str, orders.typed_latest_orders(orders.merge_order_versions(None, feed.drop("_part"))).collect()))
+    for sequence in ([0, 1, 2], [2, 0, 1]):
+        table = None
+        for i in sequence:
+            table = orders.merge_order_versions(table, parts[i])
+        assert sorted(map(str, orders.typed_latest_orders(table).collect())) == want
