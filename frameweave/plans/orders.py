@@ -20,7 +20,7 @@ from frameweave.operators.versions import latest_by_key, merge_latest
 from frameweave.plans.sqltext import day_of, epoch_of, long_of
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
-from frameweave.sources.sinks import write_parquet, write_partitioned
+from frameweave.sources.sinks import write_concurrently, write_parquet, write_partitioned
 
 FEED_COLUMNS = ["order_id", "customer_id", "essential_item", "timestamp", "zipcode"]
 
@@ -132,8 +132,10 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str, output_dir: str |
     validated = order_feed(spark, data_dir).select(*FEED_COLUMNS, validation_reason().alias("reason"))
     write_parquet(validated, f"{out}/validated")
     staged = spark.read.parquet(f"{out}/validated")
-    write_parquet(typed_orders(staged.where(F.col("reason").isNull())), f"{out}/clean")
-    write_parquet(staged.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    write_concurrently(
+        lambda: write_parquet(typed_orders(staged.where(F.col("reason").isNull())), f"{out}/clean"),
+        lambda: write_parquet(staged.where(F.col("reason").isNotNull()), f"{out}/quarantine"),
+    )
     return staged
 
 

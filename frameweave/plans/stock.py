@@ -19,7 +19,7 @@ from frameweave.operators.nested import flatten_structs, json_object_text, json_
 from frameweave.operators.rows import split_rows
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
-from frameweave.sources.sinks import tap_sample, write_json
+from frameweave.sources.sinks import tap_sample, write_concurrently, write_json
 
 # Payload keys that are bookkeeping, not produce.
 NON_PRODUCE_KEYS = ["counted_at", "recall_note"]
@@ -200,9 +200,12 @@ def stock_payload_cleanup(spark: SparkSession, data_dir: str, output_dir: str |
     produce = [c for c in cleaned.columns if c.startswith("data.") and c.split(".", 1)[1] not in NON_PRODUCE_KEYS]
     by_column = split_fields(cleaned, [f"`{c}`" for c in produce], "counts", "bookkeeping", keep=["warehouse_loc"])
     by_row = split_stock_rows(cleaned) if "data.papaya" in cleaned.columns else {}
-    for name, part in {**by_column, **by_row}.items():
-        write_json(part, f"{out}/{name}")
-    order = [F.col("`data.counted_at`").asc_nulls_last(), F.col("warehouse_loc").asc_nulls_last()] if "data.counted_at" in cleaned.columns else None
-    exported = tap_sample(cleaned, f"{out}/sample", 1, order)
-    write_json(exported, f"{out}/cleaned")
+    order = (
+        [F.col("`data.counted_at`").asc_nulls_last(), F.col("warehouse_loc").asc_nulls_last()]
+        if "data.counted_at" in cleaned.columns
+        else None
+    )
+    writes = [(lambda n=n, p=p: write_json(p, f"{out}/{n}")) for n, p in {**by_column, **by_row}.items()]
+    writes.append(lambda: write_json(tap_sample(cleaned, f"{out}/sample", 1, order), f"{out}/cleaned"))
+    write_concurrently(*writes)
     return spark.read.schema(cleaned.schema).json(f"{out}/cleaned")

@@ -146,3 +146,17 @@ def test_order_versions_merge_in_any_split_and_order(spark, odd):
         for i in sequence:
             table = orders.merge_order_versions(table, parts[i])
         assert sorted(map(str, orders.typed_latest_orders(table).collect())) == want
+
+
+def test_stock_payload_cleanup_outputs(spark, odd, tmp_dir):
+    out = f"{tmp_dir}/cleanup"
+    cleaned = stock.stock_payload_cleanup(spark, odd, output_dir=out)
+    raw = stock.stock_levels(spark, odd)
+    assert cleaned.count() == raw.count()
+    assert "data.recall_note" not in cleaned.columns and "data.papaya" in cleaned.columns
+    schema = cleaned.schema
+    sides = [spark.read.schema(schema).json(f"{out}/{name}").count() for name in stock.SPLIT_NAMES]
+    assert sum(sides) == raw.count()
+    assert spark.read.json(f"{out}/sample").count() == 1
+    counts = spark.read.json(f"{out}/counts")
+    assert "warehouse_loc" in counts.columns and "data.counted_at" not in counts.columns
