@@ -25,9 +25,18 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+# Characters with a meaning in Hadoop path globs.
+GLOB_CHARACTERS = "\\*?[]{}"
+
+
+def escape_glob(text: str) -> str:
+    """A path with glob characters escaped, so it names exactly one file or folder."""
+    return "".join("\\" + ch if ch in GLOB_CHARACTERS else ch for ch in text)
+
+
 def read_table_file(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One Parquet table ``<data_dir>/<name>.parquet`` (a file or a folder of files)."""
+    return spark.read.parquet(escape_glob(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_json(

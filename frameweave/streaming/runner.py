@@ -20,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from frameweave.sources.files import escape_glob
+
 
 def table_file_glob(data_dir: str, name: str) -> str:
-    """A path glob matching the table ``<data_dir>/<name>.parquet`` (file or folder).
+    """A path glob matching exactly the table ``<data_dir>/<name>.parquet`` (file or folder).
 
-    File stream sources need a folder or a pattern, not a single file.
+    File stream sources need a folder or a pattern, not a single file; glob
+    characters in the folder and table names are escaped.
     """
-    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+    return f"{escape_glob(data_dir.rstrip('/'))}/{{{escape_glob(name)}.parquet}}"
 
 
 def parquet_stream(

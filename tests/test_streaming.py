@@ -80,3 +80,14 @@ def test_stream_latest_stock_equals_batch(spark, data_root, tmp_path):
     stock.stock_levels(spark, odd).repartition(4).write.parquet(inbox)
     streamed = stream_stock.stream_latest_stock_to(spark, inbox, str(tmp_path / "out"), max_files_per_trigger=1)
     assert _rows(streamed) == _rows(stock.latest_stock_per_warehouse(spark, odd))
+
+
+def test_stream_reads_a_table_in_a_folder_with_glob_characters(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    folder = tmp_path / "in[1]{a}"
+    folder.mkdir()
+    shutil.copy(os.path.join(odd, "stock_levels.parquet"), folder / "stock_levels.parquet")
+    shutil.copy(os.path.join(odd, "stock_levels.parquet"), folder / "stock_levels_copy.parquet")
+    streamed = stream_stock.stream_latest_stock(spark, str(folder), output_dir=str(tmp_path / "out"))
+    batch = stock.latest_stock_per_warehouse(spark, str(folder))
+    assert _rows(streamed) == _rows(batch) == _rows(stock.latest_stock_per_warehouse(spark, odd))
