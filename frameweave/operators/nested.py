@@ -61,6 +61,11 @@ def json_kind(v: Column) -> Column:
     )
 
 
+def json_text(v: Column) -> Column:
+    """A JSON value as text: a string's content or a number's digits; JSON null gives null."""
+    return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
+
+
 def is_json_object(v: Column) -> Column:
     """True when a VARIANT holds a JSON object (inspects its type; prefer ``json_object_text``)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

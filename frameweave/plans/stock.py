@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from frameweave.functions.parsing import parse_long
 from frameweave.operators.fields import drop_null_fields, split_fields
-from frameweave.operators.nested import flatten_structs, json_object_text, json_value, unbox_json
+from frameweave.operators.nested import flatten_structs, json_object_text, json_text, json_value, unbox_json
 from frameweave.operators.rows import split_rows
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
@@ -36,10 +36,6 @@ def stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_file(spark, data_dir, "stock_levels")
 
 
-def _text(v: F.Column) -> F.Column:
-    return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
-
-
 def produce_entries(v: F.Column) -> F.Column:
     """The produce entries of a parsed payload as a map of key to value text (JSON null as null)."""
     m = F.try_variant_get(v, "$", "map<string,string>")
@@ -66,7 +62,7 @@ def latest_stock_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         "warehouse_loc",
         "data",
         F.when(
-            json_object_text(F.col("data"), F.col("_v")), _text(F.try_variant_get("_v", "$.counted_at", "variant"))
+            json_object_text(F.col("data"), F.col("_v")), json_text(F.try_variant_get("_v", "$.counted_at", "variant"))
         ).alias("counted_at"),
     ).where(F.col("counted_at").isNotNull())
     latest = counted.groupBy("warehouse_loc").agg(F.max(F.struct("counted_at", "data")).alias("w"))

@@ -17,6 +17,7 @@ from frameweave.operators.graph import connected_components
 from frameweave.operators.joins import join_same_key
 from frameweave.operators.nested import (
     json_kind,
+    json_text,
     json_object_rows,
     parse_json_rows,
     relationalize,
@@ -34,11 +35,6 @@ def zip_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_file(spark, data_dir, "zip_customers")
 
 
-def _text(v: F.Column) -> F.Column:
-    """A JSON value as text: a string's content or a number's digits; JSON null gives null."""
-    return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
-
-
 def zip_documents(texts: DataFrame) -> DataFrame:
     """Documents that parse as JSON objects, with the fields the jobs use.
 
@@ -52,17 +48,17 @@ def zip_documents(texts: DataFrame) -> DataFrame:
     elems = F.try_variant_get("_doc", "$.customers", "array<variant>")
 
     def element(e: F.Column) -> F.Column:
-        id_text = _text(F.try_variant_get(e, "$.id", "variant"))
+        id_text = json_text(F.try_variant_get(e, "$.id", "variant"))
         return F.struct(
-            _text(F.try_variant_get(e, "$.address", "variant")).alias("address"),
+            json_text(F.try_variant_get(e, "$.address", "variant")).alias("address"),
             id_text.alias("id_text"),
             parse_long(id_text).alias("id"),
             F.try_variant_get(e, "$.since", "bigint").alias("since"),
         )
 
     return docs.select(
-        _text(zip_v).alias("zip_text"),
-        parse_long(_text(zip_v)).alias("zip"),
+        json_text(zip_v).alias("zip_text"),
+        parse_long(json_text(zip_v)).alias("zip"),
         F.transform(elems, element).alias("customers"),
     )
 
