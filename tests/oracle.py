@@ -53,8 +53,8 @@ def rows_of_sql(con, sql: str) -> Counter:
 
 
 def assert_same_rows(df, con, sql: str, columns: list[str] | None = None) -> None:
-    if columns is not None:
-        assert df.columns == columns, df.columns
+    expected_columns = columns if columns is not None else list(con.sql(sql).columns)
+    assert df.columns == expected_columns, (df.columns, expected_columns)
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     missing = want - got
