@@ -19,7 +19,7 @@ from frameweave.operators.nested import flatten_structs, json_object_text, json_
 from frameweave.operators.rows import split_rows
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
-from frameweave.sources.sinks import tap_sample, write_concurrently, write_json
+from frameweave.sources.sinks import tap_sample, write_concurrently, write_json, write_parquet
 
 # Payload keys that are bookkeeping, not produce.
 NON_PRODUCE_KEYS = ["counted_at", "recall_note"]
@@ -184,15 +184,17 @@ STOCK_ROWS_SPLIT_SQL = _papaya_sql()
 def stock_payload_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open the payloads, prune them, split them, tap a sample and export them.
 
-    Parse each payload into a struct (schema inferred from all rows),
-    flatten it to ``data.<key>`` columns, drop fields that are null in every
-    row (``recall_note``), split the columns into counts and bookkeeping and
-    the rows on the papaya bounds, write a one-record sample of the earliest
-    count to a side folder, and export the cleaned table as JSON.  Returns the
+    Parse each payload into a struct (schema inferred from all rows) and
+    flatten it to ``data.<key>`` columns, written once as Parquet so no
+    later step parses JSON again; drop fields that are null in every row
+    (``recall_note``); split the columns into counts and bookkeeping and the
+    rows on the papaya bounds; write a one-record sample of the earliest
+    count to a side folder; export the cleaned table as JSON.  Returns the
     export read back.
     """
     out = output_dir or scratch_path(spark, "stock_cleanup")
-    cleaned = drop_null_fields(flattened_stock(spark, data_dir))
+    write_parquet(flattened_stock(spark, data_dir), f"{out}/flattened")
+    cleaned = drop_null_fields(spark.read.parquet(f"{out}/flattened"))
     produce = [c for c in cleaned.columns if c.startswith("data.") and c.split(".", 1)[1] not in NON_PRODUCE_KEYS]
     by_column = split_fields(cleaned, [f"`{c}`" for c in produce], "counts", "bookkeeping", keep=["warehouse_loc"])
     by_row = split_stock_rows(cleaned) if "data.papaya" in cleaned.columns else {}
