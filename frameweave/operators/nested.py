@@ -195,10 +195,14 @@ def _convert_variant(v: Column, dtype: DataType) -> Column:
     return F.try_variant_get(v, "$", dtype.simpleString())
 
 
-def unbox_json(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+def unbox_json(
+    df: DataFrame, path: str, schema: StructType | None = None, corrupt_column: str | None = None
+) -> DataFrame:
     """Parse a JSON text field into a struct in place; malformed text becomes a null struct.
 
-    Without a schema the schema is inferred from all rows.
+    Without a schema the schema is inferred from all rows.  With
+    ``corrupt_column``, a column of that name keeps the raw text of
+    non-null values that are not JSON objects.
     """
     segs = P.split_path(path)
     if len(segs) != 1:
@@ -209,6 +213,9 @@ def unbox_json(df: DataFrame, path: str, schema: StructType | None = None) -> Da
     value = _convert_variant(F.col("_unbox"), schema) if schema.fields else F.lit(None)
     unboxed = F.when(json_object_text(text, F.col("_unbox")), value)
     cols = [unboxed.alias(f.name) if f.name == segs[0] else P.column([f.name]) for f in df.schema.fields]
+    if corrupt_column is not None:
+        ok = json_object_text(text, F.col("_unbox"))
+        cols.append(F.when(text.isNotNull() & ~ok, text).alias(corrupt_column))
     return parsed.select(*cols)
 
 

@@ -50,6 +50,13 @@ def test_unbox_flatten_and_null_only_fields(spark):
     assert flat.columns == ["warehouse_loc", "data.mango", "data.pears", "data.pineapple", "data.strawberry"]
     got = {r[0]: r[3] for r in flat.collect()}
     assert got == {"TX_WAREHOUSE": "560", "CA_WAREHOUSE": "123", "CO_WAREHOUSE": "180", "BAD": None}
+    with_corrupt = unbox_json(df, "data", corrupt_column="_corrupt")
+    assert {r.warehouse_loc: r._corrupt for r in with_corrupt.collect()} == {
+        "TX_WAREHOUSE": None,
+        "CA_WAREHOUSE": None,
+        "CO_WAREHOUSE": None,
+        "BAD": '{"strawberry":',
+    }
 
 
 def test_infer_json_schema_of_nothing_is_empty(spark):
