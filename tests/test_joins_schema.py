@@ -66,3 +66,15 @@ def test_infer_text_types_reads_every_row(spark):
     rows = [("1", "1", "1.5", "1", None, "5")] * 50 + [("2", "3000000000", "2", "x", None, " 6")]
     df = spark.createDataFrame(rows, "i string, l string, d string, s string, n string, sp string")
     assert infer_text_types(df) == {"i": "int", "l": "bigint", "d": "double", "s": "string", "n": "string", "sp": "string"}
+
+
+def test_variant_columns_resolve_per_value(spark):
+    from pyspark.sql import functions as F
+
+    from frameweave.operators.fields import apply_mapping
+
+    df = spark.createDataFrame([('{"id": 623}',), ('{"id": "343"}',), ('{"id": "C-1"}',), ('{"id": null}',)], "j string")
+    v = df.select(F.try_variant_get(F.parse_json("j"), "$.id", "variant").alias("id"))
+    assert [r.id for r in resolve_choice(v, [("id", "cast:long")]).collect()] == [623, 343, None, None]
+    mapped = apply_mapping(v, [("id", "string", "cust_id", "string")])
+    assert [r.cust_id for r in mapped.collect()] == ["623", "343", "C-1", None]
