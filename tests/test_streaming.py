@@ -91,3 +91,11 @@ def test_stream_reads_a_table_in_a_folder_with_glob_characters(spark, data_root,
     streamed = stream_stock.stream_latest_stock(spark, str(folder), output_dir=str(tmp_path / "out"))
     batch = stock.latest_stock_per_warehouse(spark, str(folder))
     assert _rows(streamed) == _rows(batch) == _rows(stock.latest_stock_per_warehouse(spark, odd))
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark, data_root, tmp_path):
+    odd = os.path.join(data_root, "odd")
+    folder = tmp_path / "tables"
+    orders.order_feed(spark, odd).repartition(3).write.parquet(str(folder / "order_feed.parquet"))
+    streamed = stream_orders.stream_order_upsert(spark, str(folder), output_dir=str(tmp_path / "out"))
+    assert _rows(streamed) == _rows(orders.order_latest_state_upsert(spark, odd))
