@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
 def latest_by_key(
@@ -55,3 +55,51 @@ def merge_latest(
         [(c, F.col(c)) for c in order],
         [(c, F.col(c)) for c in rest],
     ).select(*both.columns)
+
+
+def _snapshots(spark: SparkSession, table_dir: str) -> tuple[list[int], int]:
+    # Finished snapshot numbers, and the next unused number (past unfinished ones too).
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return [], 0
+    finished, highest = [], -1
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("snapshot=") and name[9:].isdigit():
+            n = int(name[9:])
+            highest = max(highest, n)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                finished.append(n)
+    return sorted(finished), highest + 1
+
+
+def read_keyed_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current snapshot of a keyed table folder, or None when it has none yet."""
+    found, _ = _snapshots(spark, table_dir)
+    return spark.read.parquet(f"{table_dir}/snapshot={found[-1]}") if found else None
+
+
+def upsert_keyed_table(
+    spark: SparkSession,
+    table_dir: str,
+    versions: DataFrame,
+    key: str,
+    order: Sequence[str],
+) -> DataFrame:
+    """Merge ``versions`` into the keyed table kept in ``table_dir`` and return the new table.
+
+    The table is a folder of ``snapshot=<n>`` copies; the current one is the
+    highest that finished writing.  A merge reads it, keeps the greater
+    version of every key (see ``merge_latest``) and writes the next
+    snapshot, so readers never see a half-written table and a failed merge
+    leaves the current one in place.  One writer at a time.
+    """
+    found, next_number = _snapshots(spark, table_dir)
+    current = spark.read.parquet(f"{table_dir}/snapshot={found[-1]}") if found else None
+    merged = versions if current is None else merge_latest(current, versions, key, order)
+    target = f"{table_dir}/snapshot={next_number}"
+    merged.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from frameweave.functions.parsing import epoch_seconds, parse_long, utc_day
 from frameweave.operators.fields import apply_mapping
 from frameweave.operators.rows import filter_records
-from frameweave.operators.versions import latest_by_key, merge_latest
+from frameweave.operators.versions import latest_by_key, merge_latest, upsert_keyed_table
 from frameweave.plans.sqltext import day_of, epoch_of, long_of
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
@@ -247,14 +247,14 @@ def typed_latest_orders(versions: DataFrame) -> DataFrame:
 def order_latest_state_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the feed into a keyed table holding the latest version of every order.
 
-    The table is written under ``table_dir`` (a new folder by default) and
-    read back.  Feeding the same rows in any split into batches, in any
-    order, gives the same table (see ``merge_order_versions``).
+    ``table_dir`` holds the keyed table across runs (a new, empty one by
+    default): new orders are inserted, older versions replaced, newer ones
+    kept.  Feeding the same rows in any split into batches, in any order,
+    gives the same table (see ``merge_order_versions``).
     """
     out = table_dir or scratch_path(spark, "order_latest_state")
-    merged = merge_order_versions(None, order_feed(spark, data_dir))
-    write_parquet(merged, out)
-    return typed_latest_orders(spark.read.parquet(out))
+    batch = latest_order_versions(order_feed(spark, data_dir))
+    return typed_latest_orders(upsert_keyed_table(spark, out, batch, "order_id", VERSION_ORDER))
 
 
 LATEST_ORDER_VERSIONS_SQL = f"""

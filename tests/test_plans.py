@@ -160,3 +160,24 @@ def test_stock_payload_cleanup_outputs(spark, odd, tmp_dir):
     assert spark.read.json(f"{out}/sample").count() == 1
     counts = spark.read.json(f"{out}/counts")
     assert "warehouse_loc" in counts.columns and "data.counted_at" not in counts.columns
+
+
+def test_upserting_batches_into_one_keyed_table(spark, odd, tmp_dir):
+    from frameweave.operators.versions import read_keyed_table, upsert_keyed_table
+
+    feed = orders.order_feed(spark, odd).withColumn("_part", F.pmod(F.xxhash64("order_id", "zipcode"), F.lit(3)))
+    table = f"{tmp_dir}/orders_latest"
+    assert read_keyed_table(spark, table) is None
+    for i in (2, 0, 1, 0):  # the last batch arrives twice
+        batch = orders.latest_order_versions(feed.where(F.col("_part") == i).drop("_part"))
+        upsert_keyed_table(spark, table, batch, "order_id", orders.VERSION_ORDER)
+    got = sorted(map(str, orders.typed_latest_orders(read_keyed_table(spark, table)).collect()))
+    want = sorted(map(str, orders.order_latest_state_upsert(spark, odd).collect()))
+    assert got == want
+    again = orders.order_latest_state_upsert(spark, odd, table_dir=table)
+    assert sorted(map(str, again.collect())) == want
+    # An unfinished snapshot (no _SUCCESS marker) is skipped by readers and writers.
+    os.makedirs(f"{table}/snapshot=99")
+    assert sorted(map(str, orders.typed_latest_orders(read_keyed_table(spark, table)).collect())) == want
+    upsert_keyed_table(spark, table, orders.latest_order_versions(feed.drop("_part")), "order_id", orders.VERSION_ORDER)
+    assert os.path.exists(f"{table}/snapshot=100/_SUCCESS")
