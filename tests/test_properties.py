@@ -52,3 +52,25 @@ def test_split_rows_always_partitions(spark, values, low, high):
     rest = {r.i for r in parts["rest"].collect()}
     assert matched | rest == set(range(len(values))) and not matched & rest
     assert matched == {i for i, v in enumerate(values) if long_rule(v) is not None and low < long_rule(v) < high}
+
+
+ARRAYS = st.one_of(st.none(), st.lists(st.one_of(st.none(), st.integers(-5, 5)), max_size=6))
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(ARRAYS, min_size=1, max_size=40))
+def test_relationalize_then_join_restores_arrays(spark, arrays):
+    from pyspark.sql import functions as F
+
+    from frameweave.operators.nested import relationalize
+
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "k long, xs array<int>")
+    tables = relationalize(df, "root", key="k")
+    child = tables["root_xs"].groupBy("id").agg(F.sort_array(F.collect_list(F.struct("index", "`xs.val`"))).alias("e"))
+    back = tables["root"].join(child, F.col("xs") == F.col("id"), "left").select(
+        "k",
+        F.when(F.col("xs").isNull(), F.lit(None)).otherwise(
+            F.coalesce(F.transform("e", lambda e: e.getField("xs.val")), F.array().cast("array<int>"))
+        ).alias("xs"),
+    )
+    assert {r.k: r.xs for r in back.collect()} == dict(enumerate(arrays))
