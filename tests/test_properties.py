@@ -74,3 +74,25 @@ def test_relationalize_then_join_restores_arrays(spark, arrays):
         ).alias("xs"),
     )
     assert {r.k: r.xs for r in back.collect()} == dict(enumerate(arrays))
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)), min_size=1, max_size=80))
+def test_connected_components_match_union_find(spark, edges):
+    from frameweave.operators.graph import connected_components
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {x: find(x) for x in parent}
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == want
