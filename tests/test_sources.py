@@ -91,3 +91,23 @@ def test_jdbc_tables_round_trip(spark):
     assert back.columns == ["id", "name.val", "note"]
     assert back.collect()[0]["name.val"] == "Zoë"
     assert read_jdbc_table(spark, url, "t_root_links", props).count() == 1
+
+
+def test_write_concurrently_finishes_all_and_reports_a_failure(spark, tmp_dir):
+    import pytest
+
+    from frameweave.sources.sinks import write_concurrently
+
+    df = spark.range(10)
+
+    def failing():
+        raise RuntimeError("made-up failure for the test")
+
+    with pytest.raises(RuntimeError):
+        write_concurrently(
+            lambda: write_parquet(df, f"{tmp_dir}/a"),
+            failing,
+            lambda: write_parquet(df, f"{tmp_dir}/b"),
+        )
+    assert spark.read.parquet(f"{tmp_dir}/a").count() == 10
+    assert spark.read.parquet(f"{tmp_dir}/b").count() == 10
