@@ -66,3 +66,9 @@ def test_scalar_udf_skips_nulls(spark):
     df = spark.createDataFrame([("$12.50",), ("",), (None,), ("é€x",)], "v string")
     calls = scalar_udf(lambda s: s[1:], "string")
     assert [r[0] for r in df.select(calls("v")).collect()] == ["12.50", "", None, "€x"]
+
+
+def test_scalar_udf_with_a_numeric_result(spark):
+    df = spark.createDataFrame([("abc",), (None,), ("",)], "v string")
+    length = scalar_udf(lambda s: len(s), "long")
+    assert [r[0] for r in df.select(length("v")).collect()] == [3, None, 0]
