@@ -17,6 +17,9 @@ Subpackages:
   payloads, membership history and hospital charges.
 * ``streaming`` - the same jobs fed by Structured Streaming with restartable
   checkpoints.
+
+Run one job from the command line with ``python -m frameweave <module>.<job>
+<data_dir> <output>``.
 """
 
 __version__ = "0.1.0"
