@@ -71,3 +71,9 @@ def test_small_lookup_table_is_broadcast(spark, odd):
 def test_top_k_does_not_sort_everything(spark, odd):
     p = plan(charges.top_covered_charges(spark, odd))
     assert "TakeOrderedAndProject" in p
+
+
+def test_rollup_after_dedupe_takes_two_shuffles(spark, odd):
+    p = plan(orders.essential_orders_by_zip_day(spark, odd))
+    assert p.count("Exchange hashpartitioning") == 2
+    assert "partial_count" in p
