@@ -77,3 +77,9 @@ def test_rollup_after_dedupe_takes_two_shuffles(spark, odd):
     p = plan(orders.essential_orders_by_zip_day(spark, odd))
     assert p.count("Exchange hashpartitioning") == 2
     assert "partial_count" in p
+
+
+def test_customer_summary_aggregates_partially_before_each_shuffle(spark, odd):
+    p = plan(orders.customer_order_summary(spark, odd))
+    assert p.count("Exchange hashpartitioning") == 2
+    assert "partial_max" in p and "partial_count" in p
