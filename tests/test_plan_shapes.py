@@ -83,3 +83,10 @@ def test_customer_summary_aggregates_partially_before_each_shuffle(spark, odd):
     p = plan(orders.customer_order_summary(spark, odd))
     assert p.count("Exchange hashpartitioning") == 2
     assert "partial_max" in p and "partial_count" in p
+
+
+def test_anti_join_runs_on_deduplicated_keys(spark, odd):
+    p = plan(zipdocs.orders_without_known_customer(spark, odd))
+    assert "LeftAnti" in p
+    join_input = p.split("LeftAnti", 1)[1]
+    assert "HashAggregate(keys=[customer_id" in join_input
