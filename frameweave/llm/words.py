@@ -15,6 +15,8 @@ import pyarrow as pa
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
+#: Leaves only runs of letters: every ASCII character but A-Z and a-z separates.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 _BYTE_VALUES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _FOLDED = _BYTE_VALUES[np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)]
@@ -59,14 +61,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
+def split_words(texts: pa.Array, fold_case: bool = False, separators: np.ndarray = SPACES) -> Words:
     """Find and hash the words of every text; ``fold_case`` treats A-Z as a-z."""
     data, offsets = text_bytes(texts)
     size = len(data)
     if not size:
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, none, data)
-    inside = ~SPACES[data]
+    inside = ~separators[data]
     # A word begins after a space or where a text begins, and ends likewise.
     cut = np.zeros(size + 1, dtype=bool)
     cut[offsets] = True
