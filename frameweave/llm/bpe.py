@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -74,20 +75,23 @@ def _encoder(tokenizer_json: str):
             ids, begin = _ragged(flat, first, table.indices.to_numpy(zero_copy_only=False))
             offsets = np.asarray(words.offsets)
             ends = begin[offsets - offsets[0]].astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["id", "ids"]
-            )
+            coded = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
+            others = [name for name in batch.schema.names if name != "words"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), coded], [*others, "ids"])
 
     return encode
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The token ids of each text: (id, ``ids``), one row per input row; a null or empty text has none."""
-    words = docs.select(
-        F.col(id_col).alias("id"), words_of(F.col(text_col), special_tokens(tokenizer_json)).alias("words")
-    )
-    kind = words.schema["id"].dataType.simpleString()
-    return words.mapInArrow(_encoder(tokenizer_json), f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
+def encode_texts(
+    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The token ids of each text: the id, the columns ``keep`` and ``ids``, one row per input row.
+
+    A null or empty text has no ids.
+    """
+    kept = docs.select(id_col, *keep)
+    words = docs.select(*kept.columns, words_of(F.col(text_col), special_tokens(tokenizer_json)).alias("words"))
+    return words.mapInArrow(_encoder(tokenizer_json), StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
 
 
 def piece_table(tokenizer_json: str) -> list[bytes]:
