@@ -70,7 +70,7 @@ def recompress(words: Words, longest: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows known by one symbol: its name, the text, and the first and last window of the run."""
+    """Runs of windows known by one symbol: a hash of it and its surroundings, the text, the first and last window."""
     longest = longest_symbol(window)
     names, start = recompress(words, longest)
     total = len(words.hashes)
@@ -97,7 +97,9 @@ def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
     new = np.flatnonzero(np.append(True, (symbol[1:] != symbol[:-1]) | (begin[1:] != begin[:-1] + 1)))
     upto = np.append(new[1:], len(begin)) - 1
     owner = text[begin[new]]
-    return names[symbol[new]], owner, begin[new] - words.first[owner], begin[upto] - words.first[owner]
+    # Short symbols recur by chance.  Every window of the run also holds the words around its symbol.
+    around = sequence_hashes(words.hashes, 2 * longest)[start[symbol[new]] - longest]
+    return around, owner, begin[new] - words.first[owner], begin[upto] - words.first[owner]
 
 
 def _anchors(window: int):
