@@ -30,13 +30,14 @@ _POSITION_BITS = np.uint64(28)
 
 
 def longest_symbol(window: int) -> int:
-    """The most words a symbol may span so that every window holds a whole one that its surroundings can't change.
+    """The most words a symbol may span so that every window holds whole ones that its surroundings can't change.
 
     Rounds may change as many words at either end of a window as the longest
-    symbol has; what remains must hold a whole symbol wherever symbols begin.
+    symbol has.  What remains holds a whole symbol wherever symbols begin, and
+    several to choose from: the more there are, the more windows share one.
     """
     longest = 1
-    while 8 * longest <= window + 1:
+    while 16 * longest <= window + 1:
         longest *= 2
     return longest
 
@@ -102,16 +103,21 @@ def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
     return around, owner, begin[new] - words.first[owner], begin[upto] - words.first[owner]
 
 
+def _places(part: pa.RecordBatch, owner: np.ndarray, word: np.ndarray) -> pa.Array:
+    # Version of the text and word in one number: the rows are many, so they are kept short.
+    version = part.column("version").to_numpy(zero_copy_only=False).astype(np.int64)
+    return pa.array((version[owner] << 32) | word)
+
+
 def _anchors(window: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 name, owner, low, high = window_anchors(split_words(part.column("text")), window)
-                owner = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), part.column("id").take(owner), part.column("version").take(owner),
-                     pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))],
-                    ["anchor", "id", "version", "low", "high"],
+                    [pa.array(name.view(np.int64)), part.column("id").take(pa.array(owner)),
+                     _places(part, owner, low), pa.array((high - low).astype(np.int32))],
+                    ["anchor", "id", "place", "more"],
                 )
 
     return anchors
@@ -124,17 +130,15 @@ def _windows(window: int):
                 words = split_words(part.column("text"))
                 runs = part.column("runs")
                 owner = np.repeat(np.arange(part.num_rows), np.diff(np.asarray(runs.offsets)))
-                low, high = (f.to_numpy(zero_copy_only=False).astype(np.int64) for f in runs.flatten().flatten())
-                sizes = high - low + 1
+                low, more = (f.to_numpy(zero_copy_only=False).astype(np.int64) for f in runs.flatten().flatten())
+                sizes = more + 1
                 before = np.cumsum(sizes) - sizes
                 inside = np.arange(sizes.sum()) + np.repeat(low - before, sizes)
                 owner = np.repeat(owner, sizes)
                 hashes = sequence_hashes(words.hashes, window)[words.first[owner] + inside]
-                owner = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), part.column("id").take(owner), part.column("version").take(owner),
-                     pa.array(inside.astype(np.int32))],
-                    ["passage", "id", "version", "begin"],
+                    [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(owner)), _places(part, owner, inside)],
+                    ["passage", "id", "place"],
                 )
 
     return windows
@@ -179,10 +183,11 @@ def remove_repeated_passages(
         F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("version"), F.col(text_col).alias("text")
     )
     kind = docs.schema["id"].dataType.simpleString()
-    anchors = docs.mapInArrow(_anchors(window), f"anchor long, id {kind}, version int, low int, high int")
+    anchors = docs.mapInArrow(_anchors(window), f"anchor long, id {kind}, place long, more int")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = anchors.join(shared, "anchor").groupBy("id", "version").agg(
-        F.collect_set(F.struct("low", "high")).alias("runs")
+    version, word = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
+    runs = anchors.join(shared, "anchor").groupBy("id", version.alias("version")).agg(
+        F.collect_set(F.struct(word.alias("low"), "more")).alias("runs")
     )
 
     def matched(found: DataFrame, how: str) -> DataFrame:
@@ -191,9 +196,11 @@ def remove_repeated_passages(
         same = docs["id"].eqNullSafe(found["f_id"]) & docs["version"].eqNullSafe(found["f_version"])
         return docs.join(found, same, how).drop("f_id", "f_version")
 
-    windows = matched(runs, "inner").mapInArrow(_windows(window), f"passage long, id {kind}, version int, begin int")
+    windows = matched(runs, "inner").mapInArrow(_windows(window), f"passage long, id {kind}, place long")
     repeated = windows.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    begins = windows.join(repeated, "passage").groupBy("id", "version").agg(F.collect_list("begin").alias("begins"))
+    begins = windows.join(repeated, "passage").groupBy("id", version.alias("version")).agg(
+        F.collect_list(word).alias("begins")
+    )
     return matched(begins, "left").select("id", "text", "begins").mapInArrow(
         _remove(window), f"id {kind}, n_words long, n_removed long, kept_text string"
     ).withColumnRenamed("id", id_col)
