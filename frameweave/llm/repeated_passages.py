@@ -115,9 +115,9 @@ def _anchors(window: int):
             for part in slices(batch, "text"):
                 name, owner, low, high = window_anchors(split_words(part.column("text")), window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), part.column("id").take(pa.array(owner)),
+                    [pa.array(name.view(np.int64)), part.column("key").take(pa.array(owner)),
                      _places(part, owner, low), pa.array((high - low).astype(np.int32))],
-                    ["anchor", "id", "place", "more"],
+                    ["anchor", "key", "place", "more"],
                 )
 
     return anchors
@@ -137,8 +137,8 @@ def _windows(window: int):
                 owner = np.repeat(owner, sizes)
                 hashes = sequence_hashes(words.hashes, window)[words.first[owner] + inside]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), part.column("id").take(pa.array(owner)), _places(part, owner, inside)],
-                    ["passage", "id", "place"],
+                    [pa.array(hashes.view(np.int64)), part.column("key").take(pa.array(owner)), _places(part, owner, inside)],
+                    ["passage", "key", "place"],
                 )
 
     return windows
@@ -180,28 +180,23 @@ def remove_repeated_passages(
     text has no words.  Rows that repeat an id are separate texts.
     """
     docs = docs.select(
-        F.col(id_col).alias("id"), F.hash(F.col(text_col)).alias("version"), F.col(text_col).alias("text")
+        F.xxhash64(id_col).alias("key"), F.hash(text_col).alias("version"),
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"),
     )
-    kind = docs.schema["id"].dataType.simpleString()
-    anchors = docs.mapInArrow(_anchors(window), f"anchor long, id {kind}, place long, more int")
+    texts = ["key", "version"]  # tell texts apart, never null
+    anchors = docs.mapInArrow(_anchors(window), "anchor long, key long, place long, more int")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     version, word = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
-    runs = anchors.join(shared, "anchor").groupBy("id", version.alias("version")).agg(
+    runs = anchors.join(shared, "anchor").groupBy("key", version.alias("version")).agg(
         F.collect_set(F.struct(word.alias("low"), "more")).alias("runs")
     )
-
-    def matched(found: DataFrame, how: str) -> DataFrame:
-        # Null-safe keys keep the shuffled texts the same for both joins, so they are shuffled once.
-        found = found.withColumnsRenamed({"id": "f_id", "version": "f_version"})
-        same = docs["id"].eqNullSafe(found["f_id"]) & docs["version"].eqNullSafe(found["f_version"])
-        return docs.join(found, same, how).drop("f_id", "f_version")
-
-    windows = matched(runs, "inner").mapInArrow(_windows(window), f"passage long, id {kind}, place long")
+    windows = docs.join(runs, texts).mapInArrow(_windows(window), "passage long, key long, place long")
     repeated = windows.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
-    begins = windows.join(repeated, "passage").groupBy("id", version.alias("version")).agg(
+    begins = windows.join(repeated, "passage").groupBy("key", version.alias("version")).agg(
         F.collect_list(word).alias("begins")
     )
-    return matched(begins, "left").select("id", "text", "begins").mapInArrow(
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.join(begins, texts, "left").select("id", "text", "begins").mapInArrow(
         _remove(window), f"id {kind}, n_words long, n_removed long, kept_text string"
     ).withColumnRenamed("id", id_col)
 
