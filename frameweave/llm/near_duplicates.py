@@ -11,8 +11,8 @@ Candidates are confirmed on full sets without comparing all pairs of a bucket:
 2. Each bucket's members are compared with the bucket's most central member
    only.  Those that pass are linked through it.
 3. Members that fail might still match another member.  The comparison left
-   behind the size of what each shares with the centre and a bitmap of the
-   rest; these bound the overlap of any two members.  Only pairs that can
+   behind bitmaps of what each lacks of the centre's set and what it has
+   beside it; these bound the overlap of any two members.  Only pairs that can
    still reach the threshold are compared.
 
 So no link between candidates is lost, however large a bucket is.  A pair at
@@ -43,7 +43,7 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 _random = np.random.default_rng(41)
 _FACTORS = _random.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_SALTS = _random.integers(0, 2**64, BANDS, dtype=np.uint64)
-_REST_BITS = 256
+_BITS = 256
 _BLOCK = 4096
 
 
@@ -91,6 +91,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _bitmap(hashes: np.ndarray) -> list[int]:
+    # One bit for each hash, shared by those that end alike.
+    bits = np.zeros(_BITS, dtype=np.uint8)
+    bits[(hashes & np.uint64(_BITS - 1)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.int64).tolist()
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each pair; rows come sorted by ``b``, whose set is kept from row to row."""
     last, centre = None, None
@@ -104,27 +111,26 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     last = (ids[row], text)
                     centre = next(shingle_sets(pa.array([text], pa.string())))
                 at = np.minimum(np.searchsorted(centre, shingles), len(centre) - 1)
-                rest = shingles[centre[at] != shingles]
-                bits = np.zeros(_REST_BITS, dtype=np.uint8)
-                bits[(rest & np.uint64(_REST_BITS - 1)).astype(np.int64)] = 1
-                rows.append((len(shingles), len(centre), len(shingles) - len(rest),
-                             np.packbits(bits).view(np.int64).tolist()))
-            size, other, shared, bits = zip(*rows)
+                common = centre[at] == shingles
+                missing = np.ones(len(centre), dtype=bool)
+                missing[at[common]] = False
+                rows.append((len(shingles), len(centre), int(common.sum()), _bitmap(shingles[~common]), _bitmap(centre[missing])))
+            size, other, shared, rest, missing = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [part.column("a"), part.column("b"), pa.array(size, pa.int64()), pa.array(other, pa.int64()),
-                 pa.array(shared, pa.int64()), pa.array(bits, pa.list_(pa.int64()))],
-                ["a", "b", "a_size", "b_size", "shared", "rest"],
+                 pa.array(shared, pa.int64()), *(pa.array(bits, pa.list_(pa.int64())) for bits in (rest, missing))],
+                ["a", "b", "a_size", "b_size", "shared", "rest", "missing"],
             )
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each pair (a, b) with its set sizes, overlap, and the bitmap of what ``a`` doesn't share with ``b``."""
+    """Each pair (a, b) with its set sizes, overlap, and bitmaps of what ``a`` has beside ``b`` and of what it lacks."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
     kind = pairs.schema["a"].dataType.simpleString()
     return joined.mapInArrow(
-        _overlaps, f"a {kind}, b {kind}, a_size long, b_size long, shared long, rest array<long>"
+        _overlaps, f"a {kind}, b {kind}, a_size long, b_size long, shared long, rest array<long>, missing array<long>"
     ).withColumn("linked", _reaches(F.col("shared"), F.col("a_size"), F.col("b_size")))
 
 
@@ -144,7 +150,7 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     # Whatever two members share lies inside the centre's set or outside it.
     seen = members.join(
-        spokes.select(F.col("a").alias("id"), F.col("b").alias("centre"), "a_size", "shared", "rest", "linked"),
+        spokes.select(F.col("a").alias("id"), F.col("b").alias("centre"), "a_size", "b_size", "shared", "rest", "missing", "linked"),
         ["id", "centre"],
     )
     x = seen.where(~F.col("linked")).select("band", *(F.col(c).alias(f"x_{c}") for c in seen.columns if c != "band"))
@@ -152,10 +158,11 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     def common_rest(mine: str, other: str):
         alone = sum(F.bit_count(F.col(f"{mine}_rest")[k].bitwiseAND(F.bitwise_not(F.col(f"{other}_rest")[k])))
-                    for k in range(_REST_BITS // 64))
+                    for k in range(_BITS // 64))
         return F.col(f"{mine}_a_size") - F.col(f"{mine}_shared") - alone
 
-    most = F.least("x_shared", "y_shared") + F.least(common_rest("x", "y"), common_rest("y", "x"))
+    lacked = sum(F.bit_count(F.col("x_missing")[k].bitwiseOR(F.col("y_missing")[k])) for k in range(_BITS // 64))
+    most = F.col("x_b_size") - lacked + F.least(common_rest("x", "y"), common_rest("y", "x"))
     once = F.col("y_linked") | (F.col("x_id") < F.col("y_id"))
     open_pairs = x.join(y, "band").where(once & (F.col("x_id") != F.col("y_id")) & _reaches(most, F.col("x_a_size"), F.col("y_a_size")))
     others = _compared(open_pairs.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct(), texts)
