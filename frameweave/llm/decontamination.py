@@ -28,8 +28,8 @@ from frameweave.llm.words import mixed, sequence_hashes, slices, split_words
 
 #: Edits per word of an item, in percent.
 MAX_EDIT_PERCENT = 20
-WALKS = 12
-SAMPLED_STEPS = 2
+WALKS = 20
+SAMPLED_STEPS = 3
 BLOCK_WORDS = 1_000_000
 _PAIR_BITS = np.uint64(20)
 _SEVERAL = -1
@@ -147,7 +147,11 @@ class BenchmarkIndex:
         item = self.items[number]
         edits = len(item) * MAX_EDIT_PERCENT // 100
         low = max(begin, start - edits)
-        changed, at, upto = closest_span(item, hashes[low : min(end, start + len(item) + edits)].tolist())
+        around = hashes[low : min(end, start + len(item) + edits)].tolist()
+        if len(set(item).difference(around)) > edits:  # each missing word takes an edit
+            done.append((start, start + 1))
+            return None
+        changed, at, upto = closest_span(item, around)
         if changed > edits:
             done.append((start, start + 1))
             return None

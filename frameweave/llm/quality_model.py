@@ -38,7 +38,7 @@ _CLASSES[ord("0") : ord("9") + 1] = 4
 def heuristic_votes(text: Column) -> dict[str, Column]:
     """Labellers that vote ``BAD`` on what they recognise and are silent otherwise."""
     size = F.char_length(text)
-    share = lambda kept: F.char_length(F.regexp_replace(text, f"[^{kept}]+", "")) / size
+    share = lambda kept: F.char_length(F.regexp_replace(text, f"[^{kept}]+", "")) / F.greatest(size, F.lit(1))
     words = F.split(text, r"\s+")
     vote = lambda bad: F.when(bad, BAD).otherwise(SILENT)
     return {
