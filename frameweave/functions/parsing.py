@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # An integer: optional sign, then ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A plain decimal number: optional sign, digits, optional fraction; spaces around allowed.
-DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?[0-9]+(\.[0-9]+)? *\z"
 # Text that is empty or white space only.
 BLANK_PATTERN = r"^\s*$"
 

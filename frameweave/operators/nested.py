@@ -39,9 +39,13 @@ from frameweave import paths as P
 
 
 def json_value(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; malformed or null text gives null."""
+    """Parse JSON text into a VARIANT; malformed or null text gives null.
+
+    The parser stops after the first value and ignores what follows.  As the
+    element of an array, the value can't be followed by anything else.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c)
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$[0]", "variant")
 
 
 def json_kind(v: Column) -> Column:
@@ -74,10 +78,12 @@ def is_json_object(v: Column) -> Column:
 def json_object_text(text: Column, v: Column) -> Column:
     """True when ``text`` parsed (as ``v``) into a JSON object.
 
-    Valid JSON whose first non-blank character is ``{`` is an object, so a
-    cheap anchored pattern on the text replaces inspecting the parsed value.
+    Valid JSON whose first and last characters besides blanks are ``{`` and
+    ``}`` is an object, so cheap anchored patterns on the text replace
+    inspecting the parsed value.
     """
-    return v.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    braces = text.rlike(r"^\s*\{") & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return v.isNotNull() & F.coalesce(braces, F.lit(False))
 
 
 def json_object_rows(df: DataFrame, column: str, value_name: str = "_doc") -> DataFrame:

@@ -32,9 +32,9 @@ from frameweave.operators.fields import convert
 OBSERVED_TYPES = ("null", "bigint", "double", "string")
 
 # Integer text: optional minus sign and digits.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # Decimal text: optional minus sign, digits, a point and digits.
-SIGNED_FRACTION = r"^-?[0-9]+\.[0-9]+$"
+SIGNED_FRACTION = r"^-?[0-9]+\.[0-9]+\z"
 
 
 def resolve_choice(df: DataFrame, specs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -38,8 +38,12 @@ def parquet_stream(
     schema: StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the rows of Parquet files appearing under ``path`` (a folder or glob)."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the rows of Parquet files appearing under ``path`` (a folder or glob).
+
+    A file is read whatever its date; by default Spark skips files dated more
+    than a week before the newest one.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

@@ -2,6 +2,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from frameweave.functions.parsing import INTEGER_PATTERN
 from frameweave.functions import (
     chop_first,
     collapse_whitespace,
@@ -45,3 +46,8 @@ def test_white_space_helpers(spark):
     assert _one(spark, values, collapse_whitespace) == ["8618 Zello Street, MO", "", "", None, "a b"]
     assert _one(spark, values, trim_whitespace) == ["8618  Zello Street,\tMO", "", "", None, "a b"]
     assert _one(spark, values, is_blank) == [False, True, True, None, False]
+
+
+def test_a_line_break_after_digits_makes_no_number(spark):
+    rows = spark.createDataFrame([("123",), ("123\n",)], "v string")
+    assert [r["v"] for r in rows.where(rows["v"].rlike(INTEGER_PATTERN)).collect()] == ["123"]

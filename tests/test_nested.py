@@ -2,6 +2,7 @@ import json
 
 from pyspark.sql import Row, functions as F
 
+from frameweave.operators.nested import json_object_rows
 from frameweave.operators.nested import (
     flatten_structs,
     infer_json_schema,
@@ -134,3 +135,10 @@ def test_keyed_relationalize_needs_no_shuffle(spark):
     tables = relationalize(_nested(spark), "root", key="key")
     for name, table in tables.items():
         assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString(), name
+
+
+def test_text_after_a_json_object_makes_it_malformed(spark):
+    # Made up, with deliberately corrupted documents.
+    texts = ['{"zip": 4}', ' {"zip": 5}\n', '{"zip": 4} x', '{"zip": 4} {"zip": 5}', '{"zip": 4}]', '[{"zip": 4}]', "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "json string")
+    assert [r["json"] for r in json_object_rows(rows, "json").collect()] == texts[:2]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frameweave.plans import orders, stock
 from frameweave.streaming import orders as stream_orders
+from frameweave.streaming import runner
 from frameweave.streaming import stock as stream_stock
 
 
@@ -99,3 +100,17 @@ def test_stream_reads_a_table_stored_as_a_folder_of_parts(spark, data_root, tmp_
     orders.order_feed(spark, odd).repartition(3).write.parquet(str(folder / "order_feed.parquet"))
     streamed = stream_orders.stream_order_upsert(spark, str(folder), output_dir=str(tmp_path / "out"))
     assert _rows(streamed) == _rows(orders.order_latest_state_upsert(spark, odd))
+
+
+def test_stream_reads_a_file_dated_long_before_the_others(spark, feed_files, tmp_path, data_root):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    counts = []
+    for upto in (1, 2):
+        _arrive(feed_files, inbox, upto)
+        if upto == 2:
+            month_ago = time.time() - 30 * 86400
+            os.utime(os.path.join(inbox, "feed-01.parquet"), (month_ago, month_ago))
+        stream = runner.parquet_stream(spark, inbox, spark.read.parquet(inbox).schema)
+        runner.append_to_files(stream, out, str(tmp_path / "checkpoint"))
+        counts.append(spark.read.parquet(out).count())
+    assert counts[1] > counts[0]
