@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tokenizers import Tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
+_ENCODED_TOGETHER = 10_000
 _BLANK = r"\t-\r\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: The byte-level split: endings after an apostrophe, letters, digits, other signs, white space.
 WORD_PATTERN = (
@@ -68,7 +69,14 @@ def _encoder(tokenizer_json: str):
         for batch in batches:
             words = batch.column("words")
             table = words.flatten().dictionary_encode()
-            coded = [e.ids for e in tokenizer.encode_batch(table.dictionary.to_pylist(), add_special_tokens=False)]
+            # In parts, for the library's results hold far more than the ids.
+            coded = [
+                e.ids
+                for at in range(0, len(table.dictionary), _ENCODED_TOGETHER)
+                for e in tokenizer.encode_batch(
+                    table.dictionary.slice(at, _ENCODED_TOGETHER).to_pylist(), add_special_tokens=False
+                )
+            ]
             first = np.zeros(len(coded) + 1, dtype=np.int64)
             np.cumsum([len(ids) for ids in coded], out=first[1:])
             flat = np.fromiter((i for ids in coded for i in ids), dtype=np.int32, count=first[-1])
