@@ -104,7 +104,8 @@ def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _places(part: pa.RecordBatch, owner: np.ndarray, word: np.ndarray) -> pa.Array:
-    # Version of the text and word in one number: the rows are many, so they are kept short.
+    # Version of the text and word in one number: the rows are many, so they are kept short.  What changes from
+    # row to row stands first and what a text's rows share stands last, which shuffles compress best.
     version = part.column("version").to_numpy(zero_copy_only=False).astype(np.int64)
     return pa.array((version[owner] << 32) | word)
 
@@ -115,9 +116,9 @@ def _anchors(window: int):
             for part in slices(batch, "text"):
                 name, owner, low, high = window_anchors(split_words(part.column("text")), window)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), part.column("key").take(pa.array(owner)),
-                     _places(part, owner, low), pa.array((high - low).astype(np.int32))],
-                    ["anchor", "key", "place", "more"],
+                    [pa.array(name.view(np.int64)), _places(part, owner, low), pa.array((high - low).astype(np.int32)),
+                     part.column("key").take(pa.array(owner))],
+                    ["anchor", "place", "more", "key"],
                 )
 
     return anchors
@@ -137,8 +138,8 @@ def _windows(window: int):
                 owner = np.repeat(owner, sizes)
                 hashes = sequence_hashes(words.hashes, window)[words.first[owner] + inside]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), part.column("key").take(pa.array(owner)), _places(part, owner, inside)],
-                    ["passage", "key", "place"],
+                    [pa.array(hashes.view(np.int64)), _places(part, owner, inside), part.column("key").take(pa.array(owner))],
+                    ["passage", "place", "key"],
                 )
 
     return windows
@@ -184,13 +185,13 @@ def remove_repeated_passages(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
     )
     texts = ["key", "version"]  # tell texts apart, never null
-    anchors = docs.mapInArrow(_anchors(window), "anchor long, key long, place long, more int")
+    anchors = docs.mapInArrow(_anchors(window), "anchor long, place long, more int, key long")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     version, word = F.shiftright("place", 32).cast("int"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
     runs = anchors.join(shared, "anchor").groupBy("key", version.alias("version")).agg(
         F.collect_set(F.struct(word.alias("low"), "more")).alias("runs")
     )
-    windows = docs.join(runs, texts).mapInArrow(_windows(window), "passage long, key long, place long")
+    windows = docs.join(runs, texts).mapInArrow(_windows(window), "passage long, place long, key long")
     repeated = windows.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1").select("passage")
     begins = windows.join(repeated, "passage").groupBy("key", version.alias("version")).agg(
         F.collect_list(word).alias("begins")
