@@ -42,10 +42,12 @@ def json_value(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; malformed or null text gives null.
 
     The parser stops after the first value and ignores what follows.  As the
-    element of an array, the value can't be followed by anything else.
+    only element of an array, the value can't be followed by anything else.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$[0]", "variant")
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    # The lambda names the parsed array, so the text is parsed once for both uses.
+    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))[0]
 
 
 def json_kind(v: Column) -> Column:
@@ -89,11 +91,11 @@ def json_object_text(text: Column, v: Column) -> Column:
 def json_object_rows(df: DataFrame, column: str, value_name: str = "_doc") -> DataFrame:
     """Keep rows whose text parses as a JSON object, adding the parsed VARIANT.
 
-    The text is parsed once, in its own projection, and every later field
-    extraction reads that value.
+    The text is parsed once and every later field extraction reads that
+    value: it comes out of ``explode``, so no filter can copy the parse.
     """
     text = P.column(column)
-    parsed = df.withColumn(value_name, json_value(text))
+    parsed = df.withColumn(value_name, F.explode(F.array(json_value(text))))
     return parsed.where(json_object_text(text, F.col(value_name)))
 
 

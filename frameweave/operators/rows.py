@@ -11,8 +11,9 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from frameweave import paths as P
@@ -31,10 +32,9 @@ def filter_records(df: DataFrame, predicate: Column | str | Callable[[dict], boo
     fn = predicate
     names = df.columns
 
-    @F.pandas_udf("boolean")
-    def keep(batch: pd.DataFrame) -> pd.Series:
-        records = batch.astype(object).where(batch.notna(), None).to_dict("records")
-        return pd.Series([bool(fn(r)) for r in records], dtype="boolean")
+    @F.arrow_udf("boolean")
+    def keep(batch: pa.Array) -> pa.Array:
+        return pa.array([bool(fn(r)) for r in batch.to_pylist()], pa.bool_())
 
     return df.where(keep(F.struct(*[P.column([n]) for n in names])))
 
@@ -109,6 +109,13 @@ def split_rows(
     return {name1: df.where(matched), name2: df.where(~matched)}
 
 
+def row_side(
+    df: DataFrame, comparisons: Mapping[str, Mapping[str, object]], name1: str = "matched", name2: str = "rest"
+) -> Column:
+    """Which side of ``split_rows`` each row goes to, for labelling all rows in one pass."""
+    return F.when(comparison_condition(df, comparisons), name1).otherwise(name2)
+
+
 def order_by(df: DataFrame, *columns: Column | str) -> DataFrame:
     """Sort ascending by several columns (Columns may carry their own direction)."""
     return df.orderBy(*[P.column(c) if isinstance(c, str) else c for c in columns])
@@ -134,31 +141,31 @@ def map_records(
     The function gets each record as a dict and returns it (changed or
     not).  Fields it may add must be declared in ``added`` because Spark
     fixes the schema before running; records that do not set them get null.
-    Records move through Python in Arrow batches, one partition at a time.
+    Records move through Python in Arrow batches and hold exact Python
+    values: integers stay integers beside nulls.
     """
     extra = list(added.fields if isinstance(added, StructType) else added)
     out_schema = StructType(list(df.schema.fields) + extra)
-    names = out_schema.fieldNames()
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.astype(object).where(batch.notna(), None).to_dict("records")
-            records = [fn(dict(r)) for r in rows]
-            yield pd.DataFrame.from_records(
-                [[r.get(n) for n in names] for r in records], columns=names
-            )
+            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], schema=arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
-def scalar_udf(fn: Callable[[object], object], return_type: DataType | str = "string") -> Callable[..., Column]:
-    """Wrap a user's one-value Python function as an Arrow-batched column function.
+def scalar_udf(fn: Callable[..., object], return_type: DataType | str = "string") -> Callable[..., Column]:
+    """Wrap a user's Python function of one or more values as an Arrow-batched column function.
 
-    Null input gives null without calling the function.
+    A null among the inputs gives null without calling the function.
     """
+    dtype = DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type
+    arrow_type = to_arrow_type(dtype)
 
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return values.map(fn, na_action="ignore")
+    @F.arrow_udf(dtype)
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(c.to_pylist() for c in columns))
+        return pa.array([None if None in row else fn(*row) for row in rows], arrow_type)
 
     return apply

@@ -244,17 +244,20 @@ def typed_latest_orders(versions: DataFrame) -> DataFrame:
     )
 
 
-def order_latest_state_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+def order_latest_state_upsert(
+    spark: SparkSession, data_dir: str, table_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Merge the feed into a keyed table holding the latest version of every order.
 
     ``table_dir`` holds the keyed table across runs (a new, empty one by
     default): new orders are inserted, older versions replaced, newer ones
-    kept.  Feeding the same rows in any split into batches, in any order,
-    gives the same table (see ``merge_order_versions``).
+    kept.  The feed is merged in ``batches`` parts that each mix all times, as
+    late deliveries do; any split and any order give the same table.
     """
     out = table_dir or scratch_path(spark, "order_latest_state")
-    batch = latest_order_versions(order_feed(spark, data_dir))
-    return typed_latest_orders(upsert_keyed_table(spark, out, batch, "order_id", VERSION_ORDER))
+    for batch in order_feed(spark, data_dir).randomSplit([1.0] * batches, seed=SAMPLE_SEED):
+        table = upsert_keyed_table(spark, out, latest_order_versions(batch), "order_id", VERSION_ORDER)
+    return typed_latest_orders(table)
 
 
 LATEST_ORDER_VERSIONS_SQL = f"""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from frameweave.functions.parsing import parse_long
 from frameweave.operators.fields import drop_null_fields, split_fields
 from frameweave.operators.nested import flatten_structs, json_object_text, json_text, json_value, unbox_json
-from frameweave.operators.rows import split_rows
+from frameweave.operators.rows import row_side, split_rows
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
 from frameweave.sources.sinks import tap_sample, write_concurrently, write_json, write_parquet
@@ -27,6 +27,7 @@ NON_PRODUCE_KEYS = ["counted_at", "recall_note"]
 # Bounds of the papaya split (exclusive) and the names of its two sides.
 PAPAYA_LOW = 100
 PAPAYA_HIGH = 200
+PAPAYA_RANGE = {"`data.papaya`": {">": PAPAYA_LOW, "<": PAPAYA_HIGH}}
 SPLIT_NAMES = ("matched", "rest")
 # The payload field the split reads, as text (quoted values' content, numbers' digits).
 PAPAYA_SCHEMA = StructType([StructField("papaya", StringType(), True)])
@@ -147,23 +148,21 @@ def split_stock_rows(flat: DataFrame) -> dict[str, DataFrame]:
     Rows with a missing or unreadable papaya go to the second side, so the
     two sides partition the input.
     """
-    return split_rows(flat, {"`data.papaya`": {">": PAPAYA_LOW, "<": PAPAYA_HIGH}}, *SPLIT_NAMES)
+    return split_rows(flat, PAPAYA_RANGE, *SPLIT_NAMES)
 
 
 def stock_rows_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two sides of the papaya split, labelled, as one table: warehouse_loc, papaya text, side.
 
-    Only the papaya field is read from each payload, so no inference pass is needed.
+    Every row is labelled in one scan.  Only the papaya field is read from
+    each payload, so no inference pass is needed.
     """
     flat = flattened_stock(spark, data_dir, PAPAYA_SCHEMA)
-    sides = split_stock_rows(flat)
-    out = None
-    for name, part in sides.items():
-        labelled = part.select(
-            "warehouse_loc", F.col("`data.papaya`").cast("string").alias("papaya"), F.lit(name).alias("side")
-        )
-        out = labelled if out is None else out.unionByName(labelled)
-    return out
+    return flat.select(
+        "warehouse_loc",
+        F.col("`data.papaya`").cast("string").alias("papaya"),
+        row_side(flat, PAPAYA_RANGE, *SPLIT_NAMES).alias("side"),
+    )
 
 
 def _papaya_sql() -> str:

@@ -90,3 +90,8 @@ def test_anti_join_runs_on_deduplicated_keys(spark, odd):
     assert "LeftAnti" in p
     join_input = p.split("LeftAnti", 1)[1]
     assert "HashAggregate(keys=[customer_id" in join_input
+
+
+def test_stock_split_scans_and_parses_once(spark, odd):
+    plan = stock.stock_rows_split(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1 and plan.count("parseJson") == 1

@@ -181,3 +181,21 @@ def test_upserting_batches_into_one_keyed_table(spark, odd, tmp_dir):
     assert sorted(map(str, orders.typed_latest_orders(read_keyed_table(spark, table)).collect())) == want
     upsert_keyed_table(spark, table, orders.latest_order_versions(feed.drop("_part")), "order_id", orders.VERSION_ORDER)
     assert os.path.exists(f"{table}/snapshot=100/_SUCCESS")
+
+
+def test_next_day_air_marks_one_zip_and_leaves_the_rest_null(spark, tmp_dir):
+    # Orders made up for the test.
+    rows = [("1", "7", "YES", "1690000000", " 37143"), ("2", "7", "NO", "1690000000", "37143-0001"), ("3", None, "NO", "", "10115")]
+    spark.createDataFrame(
+        rows, "order_id string, customer_id string, essential_item string, timestamp string, zipcode string"
+    ).write.parquet(f"{tmp_dir}/order_feed.parquet")
+    flagged = orders.flag_next_day_air(spark, tmp_dir, zip_code=37143).select("order_id", "zip", "next_day_air")
+    assert sorted(map(tuple, flagged.collect())) == [(1, 37143, True), (2, None, None), (3, 10115, None)]
+
+
+def test_standard_names_of_the_intake_register(spark, tmp_dir):
+    # Names made up for the test.
+    names = ["Ünal,  BOB", " bob unal ", None, " "]
+    spark.createDataFrame(list(enumerate(names)), "record_id long, name string").write.parquet(f"{tmp_dir}/person_intake.parquet")
+    found = people.intake_standard_names(spark, tmp_dir).collect()
+    assert {r.record_id: r.standard_name for r in found} == {0: "bob unal", 1: "bob unal", 2: None, 3: None}

@@ -17,6 +17,7 @@ from frameweave.sources.sinks import (
     write_jdbc_tables,
     write_json,
     write_parquet,
+    read_partitioned,
     write_partitioned,
     write_single_file,
 )
@@ -111,3 +112,10 @@ def test_write_concurrently_finishes_all_and_reports_a_failure(spark, tmp_dir):
         )
     assert spark.read.parquet(f"{tmp_dir}/a").count() == 10
     assert spark.read.parquet(f"{tmp_dir}/b").count() == 10
+
+
+def test_partitioned_copy_keeps_empty_text_apart_from_null(spark, tmp_dir):
+    df = spark.createDataFrame([(1, ""), (2, None), (3, "a/b "), (4, "")], "k long, org string")
+    write_partitioned(df, f"{tmp_dir}/orgs", ["org"])
+    back = read_partitioned(spark, f"{tmp_dir}/orgs", df.schema, ["org"])
+    assert sorted(map(tuple, back.collect())) == [(1, ""), (2, None), (3, "a/b "), (4, "")]
