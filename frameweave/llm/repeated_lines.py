@@ -8,9 +8,13 @@ their first lines stand together in this order and form the intervals of a
 common prefix; the first occurrence of each interval stays and the others are
 deleted.
 
-Only intervals are ranked that hold two suffixes or more, and sorting stops at
-the depth where every run long enough to be deleted is told apart: what
-follows can't change which lines go.
+Repeated runs go at their whole, maximal length.  They are found by the
+windows that cover them: those with enough words that fall short without their
+last line, and those that fall short without their first.  Any line of a long
+enough run lies in such a window inside the run, and every window of a repeated
+run is repeated itself.  So these windows together are the maximal runs.  They
+have no more lines than a run needs words, which bounds the depth of sorting.
+Only intervals are ranked that hold two suffixes or more.
 """
 
 from __future__ import annotations
@@ -64,30 +68,35 @@ def _ranked(suffixes: DataFrame, keys: list[str], to: str) -> DataFrame:
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """The lines to delete from each document: (id, version, ``lines``), for documents that have any."""
     suffixes = _suffixes(docs)
-    # The run to compare at each line: the fewest lines with enough words.
+    # The windows to compare at each line: from the fewest lines with enough words
+    # to the most that fall short without the first.
     words_after = F.sum("words").over(Window.partitionBy(*_DOCUMENT).orderBy("at"))
     suffixes = suffixes.withColumn("upto", words_after)
-    need = F.lit(None)
+    fewest, most = F.lit(None), F.lit(1)
     for n in range(min_words, 0, -1):
         enough = _ahead("upto", n - 1) - F.col("upto") + F.col("words") >= min_words
-        need = F.when(enough, F.lit(n)).otherwise(need)
-    suffixes = staged(suffixes.withColumn("run", need.cast("int")).drop("upto"), "lines")
+        fewest = F.when(enough, F.lit(n)).otherwise(fewest)
+    for n in range(2, min_words + 1):
+        most = F.when(_ahead("upto", n - 1) - F.col("upto") < min_words, F.lit(n)).otherwise(most)
+    suffixes = suffixes.withColumn("fewest", fewest.cast("int")).withColumn("most", F.greatest("fewest", most))
+    suffixes = staged(suffixes.drop("upto", "words"), "lines")
     suffixes = _ranked(suffixes.withColumnRenamed("rank", "line_id"), ["line_id"], "rank1").drop("line_id")
     depth = 1
     while depth * 2 <= min_words:
         suffixes = suffixes.withColumn("next", F.when(F.col(f"rank{depth}").isNotNull(), _ahead(f"rank{depth}", depth)))
         suffixes = staged(_ranked(suffixes, [f"rank{depth}", "next"], f"rank{2 * depth}").drop("next"), "suffixes")
         depth *= 2
-    # Two overlapping ranked prefixes cover a run of any length between two depths.
-    first, second = F.lit(None), F.lit(None)
+    # Two overlapping ranked prefixes cover a window of any length between two depths.
+    windows = []
     for n in range(1, min_words + 1):
         covered = 1 << (n.bit_length() - 1)
-        first = F.when(F.col("run") == n, F.col(f"rank{covered}")).otherwise(first)
         last = _ahead(f"rank{covered}", n - covered) if n > covered else F.col(f"rank{covered}")
-        second = F.when(F.col("run") == n, last).otherwise(second)
-    runs = suffixes.select(*_DOCUMENT, "at", "line", "run", first.alias("first"), second.alias("second"))
-    runs = staged(runs, "line-runs")
-    open_runs = runs.where("first is not null and second is not null")
+        windows.append(F.struct(F.lit(n).alias("run"), F.col(f"rank{covered}").alias("first"), last.alias("second")))
+    ranked = lambda window: window["first"].isNotNull() & window["second"].isNotNull()
+    compared = lambda window: window["run"].between(F.col("fewest"), F.col("most")) & ranked(window)
+    runs = suffixes.select(*_DOCUMENT, "at", "line", "fewest", "most", F.array(*windows).alias("windows"))
+    runs = staged(runs.select(*_DOCUMENT, "at", "line", F.filter("windows", compared).alias("windows")), "line-runs")
+    open_runs = runs.select(*_DOCUMENT, "at", F.inline("windows"))
     place = F.struct(*_DOCUMENT, "at")
     firsts = open_runs.groupBy("run", "first", "second").agg(F.min(place).alias("original"))
     copies = open_runs.join(firsts, ["run", "first", "second"]).where(place != F.col("original"))
@@ -102,8 +111,10 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete lines that repeat an earlier run of lines of ``min_words`` words or more.
 
-    Earlier means a smaller id, then an earlier line.  The first occurrence of
-    a run always stays.  Lines without words are never compared or deleted.
+    Earlier means a smaller id, then an earlier line.  Later copies of a run go
+    as a whole, with their short lines.  Of the first occurrence only lines go
+    that belong to a copy of another run.  Lines without words are never
+    compared or deleted.
     Keeps every row and column of ``docs``, with the text changed, and adds
     ``n_lines`` and ``n_removed_lines``.  A null text stays null with no lines;
     rows without an id and rows repeated in full stay as they are.

@@ -1,5 +1,6 @@
 """Duplicate operators against plain Python on made-up texts."""
 
+import random
 from collections import Counter
 
 from frameweave.llm.near_duplicates import near_duplicate_groups
@@ -53,23 +54,37 @@ def test_repeated_passages(make, texts):
     assert remove_repeated_passages(make([])).count() == 0
 
 
+def without_repeated_runs(texts):
+    """Each text without the maximal runs of five words or more that an earlier place has too."""
+    lines = {i: (text or "").split("\n") for i, text in texts}
+    worded = {i: [k for k, line in enumerate(lines[i]) if line.encode().split()] for i in lines}
+    places = [(i, a) for i in sorted(worded) for a in range(len(worded[i]))]
+    gone = {i: set() for i in lines}
+    for n, (i, a) in enumerate(places):
+        for j, b in places[:n]:
+            run = []
+            for here, there in zip(worded[i][a:], worded[j][b:]):
+                if lines[i][here] != lines[j][there]:
+                    break
+                run.append(here)
+            if sum(len(lines[i][k].encode().split()) for k in run) >= 5:
+                gone[i].update(run)
+    return {i: text and "\n".join(line for k, line in enumerate(lines[i]) if k not in gone[i]) for i, text in texts}
+
+
 def test_repeated_lines(make, texts):
-    seen, expected = set(), {}
-    for i, text in sorted(dict(texts).items()):
-        lines = (text or "").split("\n")
-        worded = [k for k, line in enumerate(lines) if line.encode().split()]
-        gone = set()
-        for a in range(len(worded)):
-            b, size = a, 0
-            while b < len(worded) and size < 5:
-                size += len(lines[worded[b]].encode().split())
-                b += 1
-            if size >= 5:
-                run = tuple(lines[k] for k in worded[a:b])
-                gone |= set(worded[a:b]) if run in seen else set()
-                seen.add(run)
-        expected[i] = text and "\n".join(line for k, line in enumerate(lines) if k not in gone)
     rows = remove_repeated_lines(make(texts)).collect()
     assert len(rows) == len(texts)
-    assert {r["doc_id"]: r["text"] for r in rows} == expected
+    assert {r["doc_id"]: r["text"] for r in rows} == without_repeated_runs(texts)
     assert remove_repeated_lines(make([])).count() == 0
+
+
+def test_repeated_runs_go_with_their_short_lines(make):
+    # Made-up lines of one to six words, few enough to form runs of many lengths.
+    draw = random.Random(5)
+    lines = ["ra", "bo", "lim tesk", "o varn Ulle", "sip quen dorf zu", "plim grath nolo wist ra bo", ""]
+    texts = [(i, "\n".join(draw.choices(lines, k=draw.randrange(1, 9)))) for i in range(40)]
+    texts += [(100, "varn dorf zu quen sip o\nLes."), (101, "varn dorf zu quen sip o\nLes."), (102, "Les.")]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(make(texts)).collect()}
+    assert found == without_repeated_runs(texts)
+    assert (found[101], found[102]) == ("", "Les.")
