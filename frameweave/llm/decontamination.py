@@ -100,6 +100,8 @@ class BenchmarkIndex:
             codes = self._codes(words)
             self.pairs[codes] = np.where(np.isin(self.pairs[codes], (0, len(words))), len(words), _SEVERAL)
         self.lengths = np.unique(sizes[numbers]).tolist()
+        # Stands behind the last text, for items that lost words there.
+        self.filler = np.zeros(max(self.lengths, default=0) * MAX_EDIT_PERCENT // 100, dtype=np.uint64)
         self.single_words = found.hashes[found.first[numbers][sizes[numbers] == 1]]
         # Walk keys in order, to look many up at once.
         self.keys, self.numbers = [], []
@@ -115,13 +117,15 @@ class BenchmarkIndex:
     def matches(self, hashes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Each confirmed passage once: text, item, first word, word after the last, edits."""
         starts, lengths = [np.flatnonzero(np.isin(hashes, self.single_words))], [1]
+        n_words = len(hashes)
+        hashes = np.concatenate([hashes, self.filler])
         pairs = self.pairs[self._codes(hashes)]
         known = np.append(0, np.cumsum(pairs != 0, dtype=np.int32))
         for length in self.lengths:
             if 1 < length <= len(hashes):
                 # An edit takes away two of an item's word pairs at most.
                 enough = length - 1 - 2 * (length * MAX_EDIT_PERCENT // 100)
-                likely = np.flatnonzero(known[length - 1 :] - known[: len(known) - length + 1] >= enough)
+                likely = np.flatnonzero((known[length - 1 :] - known[: len(known) - length + 1] >= enough)[:n_words])
                 inside = np.lib.stride_tricks.sliding_window_view(pairs, length - 1)[likely]
                 starts.append(likely[((inside == length) | (inside == _SEVERAL)).sum(axis=1) >= enough])
                 lengths.append(length)

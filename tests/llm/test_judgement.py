@@ -67,6 +67,15 @@ def test_benchmark_passages(spark, make):
     assert find_benchmark_passages(make(rows), benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passage_that_lost_words_is_a_whole_text(spark, make):
+    # Made-up items; each text stands alone in its batch.
+    words = [f"w{k}" for k in range(60)]
+    benchmark = spark.createDataFrame([(0, " ".join(words)), (1, "ra bo lim tesk varn")], "item_id long, text string")
+    for text, item in ((words[:-1], 0), (words[:30] + words[31:], 0), (words[1:], 0), (["ra", "bo", "lim", "tesk"], 1)):
+        found = find_benchmark_passages(make([(7, " ".join(text))]).coalesce(1), benchmark).collect()
+        assert [tuple(r) for r in found] == [(7, item, 0, len(text), 1)]
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "cdefg"}
     draw = random.Random(4)
