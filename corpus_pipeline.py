@@ -33,16 +33,18 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and one of rows repeated in full."""
+    """Keep the document with the smallest id of each group of near-duplicates, and one of rows with the same id and text."""
     kept = near_duplicates.near_duplicate_groups(docs).where("kept").select("doc_id").distinct()
-    with_id = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    with_id = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return with_id.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    found = decontamination.find_benchmark_passages(docs, _table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    # Ids may be missing or repeated; this key is neither, save for rows with the same text.
+    keyed = docs.withColumn("__row", F.concat_ws(" ", "doc_id", F.md5("text")))
+    found = decontamination.find_benchmark_passages(keyed, _table(spark, sf_dir, "benchmark"), id_col="__row")
+    return keyed.join(found.select("__row").distinct(), "__row", "left_anti").select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,6 +33,17 @@ def test_ids_and_back(make, texts, tokenizer_dir):
         assert found[i]["decoded"] == (text or "")
 
 
+def test_stages_tell_rows_apart_without_an_id_of_their_own(spark, make, tmp_dir):
+    item, clean, other = (" ".join(f"{name}{k}" for k in range(20)) for name in ("item", "clean", "other"))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    docs = make([(1, clean), (1, other), (1, other), (2, item), (2, f"{clean} {other}"), (None, item), (None, clean)])
+    rows = lambda found: sorted(((r["doc_id"] or 0, r["text"]) for r in found.collect()))
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, tmp_dir)
+    assert rows(once) == sorted([(1, clean), (1, other), (2, item), (2, f"{clean} {other}"), (0, item), (0, clean)])
+    left = corpus_pipeline.drop_benchmark_leaks(spark, once, tmp_dir)
+    assert rows(left) == sorted([(1, clean), (1, other), (2, f"{clean} {other}"), (0, clean)])
+
+
 def test_pipeline(spark, make, texts, tmp_dir):
     item = " ".join(f"item{k}" for k in range(20))
     rows = texts + [(90, texts[20][1] + " " + item)]
