@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by min-max hashing.
 
-A document is the set of its distinct four-word runs.  Every hash permutation
+A document is the set of its distinct runs of a few words.  Every hash permutation
 gives two signature values, the smallest and the largest hash of the set, so
 a signature needs half the hash evaluations of plain MinHash.  Values are
 banded; documents that agree on a whole band are candidates.
@@ -34,7 +34,8 @@ from frameweave.llm.staging import staged
 from frameweave.llm.words import mixed, sequence_hashes, slices, split_words
 from frameweave.operators.graph import connected_components
 
-SHINGLE_WORDS = 4
+#: Words of a run, unless the caller says otherwise.
+SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 BANDS = 36
 BAND_VALUES = 5
@@ -47,13 +48,13 @@ _BITS = 256
 _BLOCK = 4096
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; a shorter text is one shingle, an empty one none."""
     words = split_words(texts, fold_case=True)
-    runs = sequence_hashes(words.hashes, SHINGLE_WORDS)
+    runs = sequence_hashes(words.hashes, shingle_words)
     for begin, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if end - begin >= SHINGLE_WORDS:
-            yield np.unique(runs[begin : end - SHINGLE_WORDS + 1])
+        if end - begin >= shingle_words:
+            yield np.unique(runs[begin : end - shingle_words + 1])
         elif end > begin:
             yield sequence_hashes(words.hashes[begin:end], end - begin) ^ np.uint64(end - begin)
         else:
@@ -76,11 +77,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
             counts, keys, bands = [], [], []
-            for shingles in shingle_sets(part.column("text")):
+            for shingles in shingle_sets(part.column("text"), shingle_words):
                 counts.append(len(shingles))
                 keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 bands.append(band_keys(shingles) if len(shingles) else None)
@@ -98,18 +99,18 @@ def _bitmap(hashes: np.ndarray) -> list[int]:
     return np.packbits(bits).view(np.int64).tolist()
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlaps(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """Compare the texts of each pair; rows come sorted by ``b``, whose set is kept from row to row."""
     last, centre = None, None
     for batch in batches:
         for part in slices(batch, "a_text"):
             rows = []
             ids = part.column("b").to_pylist()
-            for row, shingles in enumerate(shingle_sets(part.column("a_text"))):
+            for row, shingles in enumerate(shingle_sets(part.column("a_text"), shingle_words)):
                 text = part.column("b_text")[row].as_py()
                 if last is None or last != (ids[row], text):
                     last = (ids[row], text)
-                    centre = next(shingle_sets(pa.array([text], pa.string())))
+                    centre = next(shingle_sets(pa.array([text], pa.string()), shingle_words))
                 at = np.minimum(np.searchsorted(centre, shingles), len(centre) - 1)
                 common = centre[at] == shingles
                 missing = np.ones(len(centre), dtype=bool)
@@ -123,14 +124,15 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each pair (a, b) with its set sizes, overlap, and bitmaps of what ``a`` has beside ``b`` and of what it lacks."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
     kind = pairs.schema["a"].dataType.simpleString()
     return joined.mapInArrow(
-        _overlaps, f"a {kind}, b {kind}, a_size long, b_size long, shared long, rest array<long>, missing array<long>"
+        lambda batches: _overlaps(batches, shingle_words),
+        f"a {kind}, b {kind}, a_size long, b_size long, shared long, rest array<long>, missing array<long>",
     ).withColumn("linked", _reaches(F.col("shared"), F.col("a_size"), F.col("b_size")))
 
 
@@ -138,7 +140,7 @@ def _reaches(shared, a_size, b_size):
     return 100 * shared >= THRESHOLD_PERCENT * (a_size + b_size - shared)
 
 
-def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Confirmed links (src, dst) that connect whatever the buckets' exact pairs would connect."""
     sizes = members.groupBy("band").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
     members = staged(members.join(sizes, "band"), "bucket-members")
@@ -146,7 +148,7 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     centres = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
     members = members.join(centres, "band").select("band", "id", "centre")
     stars = members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    spokes = staged(_compared(stars, texts), "centre-overlaps")
+    spokes = staged(_compared(stars, texts, shingle_words), "centre-overlaps")
 
     # Whatever two members share lies inside the centre's set or outside it.
     seen = members.join(
@@ -165,17 +167,19 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     most = F.col("x_b_size") - lacked + F.least(common_rest("x", "y"), common_rest("y", "x"))
     once = F.col("y_linked") | (F.col("x_id") < F.col("y_id"))
     open_pairs = x.join(y, "band").where(once & (F.col("x_id") != F.col("y_id")) & _reaches(most, F.col("x_a_size"), F.col("y_a_size")))
-    others = _compared(open_pairs.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct(), texts)
+    others = _compared(open_pairs.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct(), texts, shingle_words)
     return spokes.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         others.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Label each document with the smallest id among the documents it is linked with, directly or not.
 
-    Two documents are linked when their sets of four-word runs have a Jaccard
-    similarity of 0.8 or more; A-Z and a-z are alike.  Returns one row per
+    Two documents are linked when their sets of runs of ``shingle_words`` words
+    have a Jaccard similarity of 0.8 or more; A-Z and a-z are alike.  Returns one row per
     input row: the id, ``n_shingles``, ``component_id`` and ``kept`` (true for
     the document that stands for its group).
 
@@ -186,7 +190,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     signed = staged(
-        docs.mapInArrow(_sign, f"id {kind}, n_shingles long, set_key binary, bands array<long>"), "signatures"
+        docs.mapInArrow(
+            lambda batches: _sign(batches, shingle_words),
+            f"id {kind}, n_shingles long, set_key binary, bands array<long>",
+        ),
+        "signatures",
     )
     linkable = F.col("set_key").isNotNull() & F.col("id").isNotNull()
     with_set = signed.where(linkable)
@@ -194,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     placed = with_set.join(nodes, "set_key")
     # One document of each set of copies goes into the buckets.
     firsts = placed.where("id = node").select("id", F.explode("bands").alias("band"))
-    links = _links(firsts, docs.where("id is not null and text is not null"))
+    links = _links(firsts, docs.where("id is not null and text is not null"), shingle_words)
     # An id with several texts ties their sets together.
     spread = placed.groupBy("id").agg(F.min("node").alias("dst"), F.max("node").alias("top")).where("dst != top")
     ties = placed.join(spread, "id").select(F.col("node").alias("src"), "dst")
@@ -210,5 +218,5 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicate_groups(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")))
+    """Near-duplicate groups of the whole ``documents`` table, by runs of four words."""
+    return near_duplicate_groups(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")), shingle_words=4)

@@ -3,18 +3,21 @@
 import random
 from collections import Counter
 
+import pytest
+
 from frameweave.llm.near_duplicates import near_duplicate_groups
 from frameweave.llm.repeated_lines import remove_repeated_lines
 from frameweave.llm.repeated_passages import remove_repeated_passages
 
 
-def shingles(text):
+def shingles(text, size):
     words = (text or "").encode().lower().split()
-    return set(zip(*(words[k:] for k in range(4)))) if len(words) >= 4 else {tuple(words)} - {()}
+    return set(zip(*(words[k:] for k in range(size)))) if len(words) >= size else {tuple(words)} - {()}
 
 
-def test_near_duplicate_groups(make, texts):
-    sets = {i: shingles(t) for i, t in texts}
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicate_groups(make, texts, size):
+    sets = {i: shingles(t, size) for i, t in texts}
     group = {i: i for i in sets}
     changed = True
     while changed:
@@ -25,12 +28,20 @@ def test_near_duplicate_groups(make, texts):
                 if both and 100 * both >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                     group[a] = group[b] = min(group[a], group[b])
                     changed = True
-    rows = near_duplicate_groups(make(texts)).collect()
+    rows = near_duplicate_groups(make(texts), shingle_words=size).collect()
     assert Counter(r["doc_id"] for r in rows) == Counter(i for i, _ in texts)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows)
 
 
+def test_near_duplicates_share_runs_of_five_words(make):
+    # With one of 44 words changed, 37 of 45 four-word runs are shared, but only 35 of 45 five-word runs.
+    words = [f"w{k}" for k in range(44)]
+    docs = make([(1, " ".join(words)), (2, " ".join(words[:20] + ["changed"] + words[21:]))])
+    kept = lambda **options: near_duplicate_groups(docs, **options).where("kept").count()
+    assert (kept(), kept(shingle_words=4)) == (2, 1)
+
+
 def test_near_duplicates_without_ids_or_rows(make):
     rows = near_duplicate_groups(make([(None, "ra bo lim tesk"), (1, "ra bo lim tesk")])).collect()
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in rows} == {(None, 1, True), (1, 1, True)} or {
