@@ -1,12 +1,9 @@
-"""Encoding texts to byte-pair token ids and back through tables of distinct words and pieces.
+"""Encoding texts to byte-pair token ids and back.
 
-Spark splits each text into the words that the vocabulary merges within.  A
-task gathers the words of a batch of texts into a table of distinct words,
-encodes each of them once and joins the ids back by position.  Decoding joins
-ids to the vocabulary's pieces and concatenates their bytes.
-
-The vocabulary is the only thing sent to every task; its size is fixed by the
-tokenizer file.
+Texts are split into the words that the vocabulary merges within; each
+distinct word is encoded once and its ids are joined back by position (see
+``word_table``).  Decoding joins ids to the vocabulary's pieces and puts their
+bytes together.
 """
 
 from __future__ import annotations
@@ -15,15 +12,14 @@ import json
 import os
 from collections.abc import Iterator, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+import regex
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
+from frameweave.llm.word_table import encode_by_words, join_pieces, text_parts
+
 TOKENIZER = "byte_bpe_50k.json"
-_ENCODED_TOGETHER = 10_000
-_BLANK = r"\t-\r\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+_BLANK = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: The byte-level split: endings after an apostrophe, letters, digits, other signs, white space.
 WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -36,70 +32,17 @@ def special_tokens(tokenizer_json: str) -> list[str]:
     return [token["content"] for token in json.loads(tokenizer_json)["added_tokens"]]
 
 
-def words_of(text: Column, specials: list[str]) -> Column:
-    """All words of a text in order, special strings apart; together they are the whole text."""
-    parts = F.array(F.coalesce(text, F.lit("")))
-    for special in specials:
-        quoted = r"\Q" + special + r"\E"
-        parts = F.flatten(F.transform(parts, lambda part: F.split(part, f"(?={quoted})|(?<={quoted})")))
-    found = F.transform(
-        parts,
-        lambda part: F.when(part.isin(specials), F.array(part)).otherwise(
-            F.regexp_extract_all(part, F.lit(WORD_PATTERN), F.lit(0))
-        ),
-    )
-    return F.flatten(found)
-
+def word_splitter(specials: Sequence[str]):
+    """A function that gives all words of a text in order, special strings apart; together they are the whole text."""
+    word = regex.compile(WORD_PATTERN)
+    around_specials = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")") if specials else None
 
-def _ragged(values: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenate ``values[first[r]:first[r + 1]]`` for each of ``rows``; also where each begins."""
-    sizes = (first[1:] - first[:-1])[rows]
-    begin = np.zeros(len(rows) + 1, dtype=np.int64)
-    np.cumsum(sizes, out=begin[1:])
-    at = np.arange(begin[-1]) + np.repeat(first[rows] - begin[:-1], sizes)
-    return values[at], begin
+    def words_of(text: str) -> Iterator[list[str]]:
+        for part in text_parts(text):
+            for k, piece in enumerate(around_specials.split(part) if around_specials else [part]):
+                yield [piece] if k % 2 else word.findall(piece)
 
-
-def _encoder(tokenizer_json: str):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            words = batch.column("words")
-            table = words.flatten().dictionary_encode()
-            # In parts, for the library's results hold far more than the ids.
-            coded = [
-                e.ids
-                for at in range(0, len(table.dictionary), _ENCODED_TOGETHER)
-                for e in tokenizer.encode_batch(
-                    table.dictionary.slice(at, _ENCODED_TOGETHER).to_pylist(), add_special_tokens=False
-                )
-            ]
-            first = np.zeros(len(coded) + 1, dtype=np.int64)
-            np.cumsum([len(ids) for ids in coded], out=first[1:])
-            flat = np.fromiter((i for ids in coded for i in ids), dtype=np.int32, count=first[-1])
-            ids, begin = _ragged(flat, first, table.indices.to_numpy(zero_copy_only=False))
-            offsets = np.asarray(words.offsets)
-            ends = begin[offsets - offsets[0]].astype(np.int32)
-            coded = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
-            others = [name for name in batch.schema.names if name != "words"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), coded], [*others, "ids"])
-
-    return encode
-
-
-def encode_texts(
-    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
-) -> DataFrame:
-    """The token ids of each text: the id, the columns ``keep`` and ``ids``, one row per input row.
-
-    A null or empty text has no ids.
-    """
-    kept = docs.select(id_col, *keep)
-    words = docs.select(*kept.columns, words_of(F.col(text_col), special_tokens(tokenizer_json)).alias("words"))
-    return words.mapInArrow(_encoder(tokenizer_json), StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
+    return words_of
 
 
 def piece_table(tokenizer_json: str) -> list[bytes]:
@@ -117,31 +60,34 @@ def piece_table(tokenizer_json: str) -> list[bytes]:
     return table
 
 
-def decode_ids(docs: DataFrame, tokenizer_json: str, ids_col: str = "ids", to: str = "decoded") -> DataFrame:
-    """Add the text that each array of ids stands for, special tokens included.
+def encode_texts(
+    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
+) -> DataFrame:
+    """The token ids of each text and the text that they stand for: the id, the columns ``keep``, ``ids`` and ``decoded``.
+
+    One row per input row.  A null text counts as empty and has no ids.
+    """
+
+    def encoder():
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+
+    words_of = word_splitter(special_tokens(tokenizer_json))
+    return encode_by_words(docs, words_of, encoder, piece_table(tokenizer_json), text_col, [id_col, *keep])
+
+
+def decode_ids(rows: DataFrame, tokenizer_json: str, key: str = "doc_id") -> DataFrame:
+    """The texts that stored arrays ``ids`` stand for, special tokens included: (key, ``ids``, ``decoded``).
 
-    Bytes that aren't UTF-8 become replacement characters; null ids give null.
-    An id outside the vocabulary stands for nothing.
+    ``key`` is unique and never null.  Bytes that aren't UTF-8 become
+    replacement characters; null ids give an empty text, and an id outside the
+    vocabulary stands for nothing.
     """
-    pieces = piece_table(tokenizer_json)
-
-    @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        first = np.zeros(len(pieces) + 1, dtype=np.int64)
-        np.cumsum([len(p) for p in pieces], out=first[1:])
-        table = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-        for batch in batches:
-            texts = []
-            for row in batch:
-                if not row.is_valid:
-                    texts.append(None)
-                    continue
-                ids = row.values.to_numpy(zero_copy_only=False)
-                ids = ids[(ids >= 0) & (ids < len(pieces))]
-                texts.append(_ragged(table, first, ids)[0].tobytes().decode("utf-8", "replace"))
-            yield pa.array(texts, pa.string())
-
-    return docs.withColumn(to, decoded(F.col(ids_col)))
+    joined = join_pieces(rows, piece_table(tokenizer_json), key)
+    return joined.select(key, "ids", F.make_valid_utf8(F.col("bytes").cast("string")).alias("decoded"))
 
 
 def read_tokenizer(tokenizer_dir: str | None = None) -> str:
@@ -152,10 +98,8 @@ def read_tokenizer(tokenizer_dir: str | None = None) -> str:
 
 def round_trip_of_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode the whole ``documents`` table; return counts and digests of ids and texts."""
-    tokenizer = read_tokenizer(tokenizer_dir)
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
-    decoded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.select(
+    return encode_texts(docs, read_tokenizer(tokenizer_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
