@@ -48,12 +48,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, for documents whose ids decode to the very text: (doc_id, ``n_tokens``, ``ids``, ``round_trip``)."""
-    tokenizer = bpe.read_tokenizer()
-    encoded = bpe.encode_texts(docs, tokenizer, keep=["text"])
-    return bpe.decode_ids(encoded, tokenizer).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    """Token ids of each document and whether they decode to the very text: (doc_id, ``n_tokens``, ``ids``, ``round_trip``)."""
+    # A digest goes along instead of the text.
+    digest = lambda text: F.md5(F.coalesce(text, F.lit("")))
+    encoded = bpe.encode_texts(docs.withColumn("__digest", digest(F.col("text"))), bpe.read_tokenizer(), keep=["__digest"])
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (digest(F.col("decoded")) == F.col("__digest")).alias("round_trip")
     )
 
 
