@@ -1,14 +1,12 @@
-"""Token ids of texts through one table of all distinct words, and back to text through a table of pieces.
+"""Token ids of texts through a table of distinct words, and back to text through a table of pieces.
 
 A tokenizer whose pieces stay within words gives a word the same ids wherever
-it stands.  So texts are split into words, the distinct words of the whole
-corpus are encoded once each, and their ids are joined back by position.
-
-A join over every occurrence of every word would move several times the
-corpus.  Instead tasks number the distinct words of blocks of a few megabytes
-of text: only one row per block and distinct word is joined, and a text
-travels as the numbers of its words.  This also keeps frequent words from
-becoming hot keys.
+it stands.  So texts are split into words, each distinct word is encoded once,
+and its ids and pieces are joined back by position.
+
+Each task keeps a table of the words that it has met.  A table for the whole
+corpus would have to be joined with every block of text that holds a word, and
+where a fifth of all words are rare that moves several times the corpus.
 """
 
 from __future__ import annotations
@@ -18,27 +16,19 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from frameweave.llm.staging import staged
 from frameweave.llm.words import slices
 
-BLOCK_BYTES = 4 << 20
+#: A task starts a new table beyond this number of words.
+TABLE_WORDS = 400_000
+_ENCODED_TOGETHER = 10_000
 _PART = 1 << 20
 # No word of a tokenizer runs from a character that isn't blank over a space.  "▁" is a written space.
 _BETWEEN_WORDS = re.compile(r"(?<=[^\s▁]) (?=\S)")
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def text_parts(text: str) -> Iterator[str]:
     """Cut a long text between words, so that its words need not all be held at once."""
     begin = 0
@@ -48,31 +38,7 @@ def text_parts(text: str) -> Iterator[str]:
     yield text[begin:]
 
 
-def _number_type(words: int) -> type:
-    return np.uint16 if words <= 1 << 16 else np.uint32
-
-
-def _numbered(words_of: Callable[[str], Iterable[list[str]]], schema: pa.Schema):
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
-                numbers = _Numbers()
-                places = []
-                for text in part.column("text"):
-                    found = [np.fromiter(map(numbers.__getitem__, w), np.uint32, len(w)) for w in words_of(text.as_py() or "")]
-                    places.append(np.concatenate([np.zeros(0, np.uint32), *found]))
-                places = [p.astype(_number_type(len(numbers))).tobytes() for p in places]
-                words = [list(numbers)] + [None] * (len(places) - 1)  # with the block's first text
-                kept = [part.column(name) for name in part.schema.names if name != "text"]
-                columns = [*kept, pa.array([block] * len(places)), pa.array(places, pa.binary()), pa.array(words, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
-                block += 1
-
-    return number
-
-
-def ragged(values: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _ragged(values: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``values[first[r]:first[r + 1]]`` for each of ``rows``; also where each begins."""
     sizes = (first[1:] - first[:-1])[rows]
     begin = np.zeros(len(rows) + 1, dtype=np.int64)
@@ -81,36 +47,36 @@ def ragged(values: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.
     return values[at], begin
 
 
-def _joined(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """Put the ids and bytes of a block's words in the order of its texts."""
-    words = words.sort_by("number").combine_chunks()
-    ids = [w.values.to_numpy() for w in words["ids"]]
-    pieces = [w.as_buffer() for w in words["bytes"]]
-    first_id, first_byte = (np.append(0, np.cumsum([len(x) for x in found], dtype=np.int64)).astype(np.int64) for found in (ids, pieces))
-    ids = np.concatenate([np.zeros(0, np.int32), *ids])
-    pieces = np.frombuffer(b"".join(pieces), dtype=np.uint8)
-    kind = _number_type(len(words))
-    all_ids, decoded = [], []
-    for places in texts["places"]:
-        numbers = np.frombuffer(places.as_buffer(), dtype=kind).astype(np.int64)
-        all_ids.append(ragged(ids, first_id, numbers)[0])
-        decoded.append(ragged(pieces, first_byte, numbers)[0].tobytes().decode("utf-8", "replace"))
-    kept = texts.drop_columns(["block", "places"])
-    return kept.append_column("ids", pa.array(all_ids, pa.list_(pa.int32()))).append_column("decoded", pa.array(decoded, pa.string()))
+class WordTable(dict):
+    """Numbers words when they are first asked for, and knows the ids of each and the bytes that they stand for."""
 
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], pieces: Sequence[bytes]):
+        super().__init__()
+        self._encode, self._pieces = encode, pieces
+        self._new: list[str] = []
+        self._ids, self._first_id = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self._bytes, self._first_byte = np.zeros(0, np.uint8), np.zeros(1, np.int64)
 
-def join_pieces(rows: DataFrame, pieces: Sequence[bytes], key: str) -> DataFrame:
-    """Join each id of the arrays ``ids`` to its piece: (key, ``ids``, ``bytes``).
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self._new.append(word)
+        return number
 
-    ``key`` is unique and never null.  Ids without a piece stand for nothing.
-    """
-    table = rows.sparkSession.createDataFrame([(i, p.hex()) for i, p in enumerate(pieces)], "id int, piece string")
-    parts = rows.select(key, F.posexplode_outer("ids").alias("at", "id")).join(F.broadcast(table), "id", "left")
-    lists = parts.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", "id", "piece"))).alias("parts"))
-    # Bytes of one character may come from several pieces, so they are joined before they are read.
-    joined = F.unhex(F.array_join(F.transform("parts", lambda part: part["piece"]), ""))
-    ids = F.filter(F.transform("parts", lambda part: part["id"]), lambda i: i.isNotNull())
-    return lists.select(key, ids.alias("ids"), joined.alias("bytes"))
+    def encode_new(self) -> None:
+        """Encode the words met since the last call."""
+        # In parts, for a library's results hold far more than the ids.
+        ids = [i for at in range(0, len(self._new), _ENCODED_TOGETHER) for i in self._encode(self._new[at : at + _ENCODED_TOGETHER])]
+        decoded = [b"".join(map(self._pieces.__getitem__, i)) for i in ids]
+        self._new = []
+        ends = lambda first, found: np.append(first, first[-1] + np.cumsum([len(x) for x in found], dtype=np.int64))
+        self._first_id, self._first_byte = ends(self._first_id, ids), ends(self._first_byte, decoded)
+        self._ids = np.append(self._ids, np.fromiter((i for word in ids for i in word), np.int32))
+        self._bytes = np.append(self._bytes, np.frombuffer(b"".join(decoded), np.uint8))
+
+    def look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, str]:
+        """The ids of a sequence of words, and its text."""
+        text = _ragged(self._bytes, self._first_byte, numbers)[0].tobytes()
+        return _ragged(self._ids, self._first_id, numbers)[0], text.decode("utf-8", "replace")
 
 
 def encode_by_words(
@@ -126,25 +92,39 @@ def encode_by_words(
     ``words_of`` gives a text's words in lists.  ``encoder`` is called once in a
     task and returns what encodes lists of words.  A null text has no words.
     """
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     # Numbered names, for a kept column may be called as one of those added here.
     kept = docs.select(*(F.col(c).alias(f"kept{k}") for k, c in enumerate(keep)), F.col(text_col).alias("text"))
-    fields = kept.drop("text").schema.fields
-    numbered = StructType([*fields, StructField("block", LongType()), StructField("places", BinaryType()),
-                           StructField("words", ArrayType(StringType()))])
-    texts = staged(kept.mapInArrow(_numbered(words_of, to_arrow_schema(numbered)), numbered), "numbered-words")
-    words = texts.where("words is not null").select(F.col("block").alias("of_block"), F.posexplode("words").alias("number", "word"))
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder()
+        table = WordTable(encode, pieces)
         for batch in batches:
-            ids = encode(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
-
-    table = join_pieces(words.select("word").distinct().mapInArrow(encoded, "word string, ids array<int>"), pieces, "word")
-    coded = words.join(table, "word").select("of_block", "number", "ids", "bytes")
-    joined = texts.drop("words").groupBy("block").cogroup(coded.groupBy("of_block")).applyInArrow(
-        _joined, StructType([*fields, StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
-    )
-    return joined.select(*(F.col(f"kept{k}").alias(c) for k, c in enumerate(keep)), "ids", "decoded")
+            for part in slices(batch, "text"):
+                if len(table) > TABLE_WORDS:
+                    table = WordTable(encode, pieces)
+                texts = []
+                for text in part.column("text"):
+                    lists = words_of(text.as_py() or "")
+                    texts.append(np.concatenate([np.zeros(0, np.int64), *(np.fromiter(map(table.__getitem__, w), np.int64, len(w)) for w in lists)]))
+                table.encode_new()
+                ids, decoded = zip(*map(table.look_up, texts))
+                columns = [*part.columns[:-1], pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*part.schema.names[:-1], "ids", "decoded"])
+
+    rows = kept.mapInArrow(encoded, StructType([*kept.schema.fields[:-1], *added]))
+    return rows.select(*(F.col(f"kept{k}").alias(c) for k, c in enumerate(keep)), "ids", "decoded")
+
+
+def join_pieces(rows: DataFrame, pieces: Sequence[bytes], key: str) -> DataFrame:
+    """Join each id of the arrays ``ids`` to its piece: (key, ``ids``, ``bytes``).
+
+    ``key`` is unique and never null.  Ids without a piece stand for nothing.
+    """
+    table = rows.sparkSession.createDataFrame([(i, p.hex()) for i, p in enumerate(pieces)], "id int, piece string")
+    parts = rows.select(key, F.posexplode_outer("ids").alias("at", "id")).join(F.broadcast(table), "id", "left")
+    lists = parts.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("at", "id", "piece"))).alias("parts"))
+    # Bytes of one character may come from several pieces, so they are joined before they are read.
+    joined = F.unhex(F.array_join(F.transform("parts", lambda part: part["piece"]), ""))
+    ids = F.filter(F.transform("parts", lambda part: part["id"]), lambda i: i.isNotNull())
+    return lists.select(key, ids.alias("ids"), joined.alias("bytes"))
