@@ -84,6 +84,13 @@ def convert(c: Column, source: DataType, target: str | DataType) -> Column:
 # --- mappings (select, rename and cast in one step) -------------------------------------
 
 
+def _fault(kind: type[Exception], field: str, message: str) -> Exception:
+    """An error about one field of a mapping, which it names as ``field``."""
+    error = kind(message)
+    error.field = field
+    return error
+
+
 def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Select, rename and cast fields from ``(source, source_type, target, target_type)`` tuples.
 
@@ -93,15 +100,17 @@ def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]])
     their first mention.  Values that fail the cast become null.  A source
     type that disagrees with the data raises, except for VARIANT columns,
     which hold any type.  Duplicate targets, or both ``a`` and ``a.b``, raise.
+    The errors name the field at fault as ``field``.
     """
     tree: dict[str, object] = {}
     for src, src_type, dst, dst_type in mappings:
+        if not P.has_path(df.schema, src):
+            raise _fault(KeyError, src, f"the mapping's source {src} is no field of {df.schema.simpleString()}")
         actual = P.field_type(df.schema, src)
         declared = _parse_type(src_type)
         if not isinstance(actual, VariantType) and actual != declared:
-            raise TypeError(
-                f"mapping declares {P.join_path(P.split_path(src))} as {declared.simpleString()}, "
-                f"but it is {actual.simpleString()}"
+            raise _fault(
+                TypeError, src, f"the mapping declares {src} as {declared.simpleString()}, but it is {actual.simpleString()}"
             )
         value = convert(P.column(src), actual, dst_type)
         node = tree
@@ -109,10 +118,10 @@ def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]])
         for seg in segs[:-1]:
             child = node.setdefault(seg, {})
             if not isinstance(child, dict):
-                raise ValueError(f"target {dst!r} nests under a field that is already a value")
+                raise _fault(ValueError, seg, f"target {dst!r} nests under {seg}, which is already a value")
             node = child
         if segs[-1] in node:
-            raise ValueError(f"target {dst!r} is mapped twice or also used as a struct")
+            raise _fault(ValueError, dst, f"target {dst!r} is mapped twice or also used as a struct")
         node[segs[-1]] = value
     return df.select(*_tree_columns(tree))
 

@@ -2,8 +2,9 @@
 
 Schema inference reads every document, never a prefix: each task merges the
 schemas of its documents (``schema_of_variant_agg``), so one small aggregate
-yields the schema of the whole column.  Type conflicts widen to text, as a
-JSON reader does.
+yields the schema of the whole column.  Fields that hold both numbers and text
+become text, as in a JSON reader.  But an array or object in most documents
+keeps its type when a few documents hold something else there.
 
 ``relationalize`` turns a nested frame into a root table plus one child
 table per array.  Root and children are separate plans over the same input,
@@ -16,9 +17,9 @@ is derived from that copy.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -27,6 +28,7 @@ from pyspark.sql.types import (
     LongType,
     MapType,
     NullType,
+    Row,
     StringType,
     StructField,
     StructType,
@@ -41,13 +43,21 @@ from frameweave import paths as P
 def json_value(text: Column | str) -> Column:
     """Parse JSON text into a VARIANT; malformed or null text gives null.
 
-    The parser stops after the first value and ignores what follows.  As the
-    only element of an array, the value can't be followed by anything else.
+    The parser stops after the first value and ignores what follows.  So the
+    value is parsed as the first element of an array whose second is a
+    checksum of the text: only when that is reached has all text been read.
+
+    If an object repeats a key, the last value counts.  Spark takes this from
+    the session, where it is set here.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     c = F.col(text) if isinstance(text, str) else text
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
-    # The lambda names the parsed array, so the text is parsed once for both uses.
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))[0]
+    checksum = F.xxhash64(c)
+    closed = F.concat(F.lit("["), c, F.lit(","), checksum.cast("string"), F.lit("]"))
+    values = F.try_variant_get(F.try_parse_json(closed), "$", "array<variant>")
+    whole = lambda found: (F.size(found) == 2) & (F.try_variant_get(F.get(found, F.lit(1)), "$", "bigint") == checksum)
+    # The lambda names the parsed array, so the text is parsed once for all uses.
+    return F.transform(F.array(values), lambda found: F.when(whole(found), F.get(found, F.lit(0))))[0]
 
 
 def json_kind(v: Column) -> Column:
@@ -146,23 +156,53 @@ def widen(dtype: DataType) -> DataType:
     return dtype
 
 
+def _kinds(v: Column) -> list[Column]:
+    """Aggregates over JSON values: their common schema, that of the objects alone, and how many are of which kind."""
+    is_object = F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+    is_array = F.try_variant_get(v, "$", "array<variant>").isNotNull()
+    return [
+        F.schema_of_variant_agg(v).alias("schema"),
+        F.schema_of_variant_agg(F.when(is_object, v)).alias("objects"),
+        F.count_if(is_object).alias("n_objects"),
+        F.count_if(is_array).alias("n_arrays"),
+        F.count_if(~F.is_variant_null(v)).alias("n_values"),
+    ]
+
+
+def _common_type(found: Row, elements: Callable[[], DataFrame]) -> DataType:
+    """The type of values summed up by ``_kinds``; ``elements`` gives the elements of those that are arrays."""
+
+    def parsed(text: str) -> DataType:
+        return DataType.fromDDL(_variant_schema_to_ddl(text))
+
+    schema = parsed(found["schema"]) if found["schema"] else NullType()
+    if isinstance(schema, VariantType) and 2 * found["n_objects"] > found["n_values"]:
+        return parsed(found["objects"])
+    mostly_arrays = isinstance(schema, VariantType) and 2 * found["n_arrays"] > found["n_values"]
+    if mostly_arrays or (isinstance(schema, ArrayType) and isinstance(schema.elementType, VariantType)):
+        inner = elements()
+        return ArrayType(_common_type(inner.agg(*_kinds(F.col("v"))).first(), lambda: _elements(inner, F.col("v"))))
+    return schema
+
+
+def _elements(df: DataFrame, v: Column) -> DataFrame:
+    return df.select(F.explode(F.try_variant_get(v, "$", "array<variant>")).alias("v"))
+
+
 def infer_json_schema(df: DataFrame, column: str) -> StructType:
     """The schema of all JSON objects in a text column, inferred from every row.
 
     Fields come back sorted by name.  Text that is null, malformed or not an
-    object is ignored.  An all-empty column gives an empty struct.
+    object is ignored.  An all-empty column gives an empty struct.  Documents
+    are read once; only arrays of mixed elements are looked at again.
     """
     docs = json_object_rows(df.select(P.column(column).alias("_text")), "_text")
-    agg = docs.agg(F.schema_of_variant_agg("_doc").alias("s")).first()
-    text = agg["s"] if agg is not None else None
-    if not text or text == "VOID":
-        return StructType([])
-    parsed = DataType.fromDDL(_variant_schema_to_ddl(text))
-    if not isinstance(parsed, StructType):
-        raise ValueError(f"documents are not JSON objects: {text}")
-    widened = widen(parsed)
-    assert isinstance(widened, StructType)
-    return widened
+    entries = docs.select(F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")).alias("name", "v"))
+    fields = entries.groupBy("name").agg(*_kinds(F.col("v"))).orderBy("name").collect()
+    return StructType([
+        StructField(f["name"], widen(_common_type(f, lambda: _elements(entries.where(F.col("name") == f["name"]), F.col("v")))))
+        for f in fields
+    ])
 
 
 def parse_json_rows(df: DataFrame, column: str, schema: StructType | None = None) -> DataFrame:

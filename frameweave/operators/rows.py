@@ -155,10 +155,13 @@ def map_records(
     return df.mapInArrow(run, out_schema)
 
 
-def scalar_udf(fn: Callable[..., object], return_type: DataType | str = "string") -> Callable[..., Column]:
+def scalar_udf(
+    fn: Callable[..., object], return_type: DataType | str = "string", skip_nulls: bool = True
+) -> Callable[..., Column]:
     """Wrap a user's Python function of one or more values as an Arrow-batched column function.
 
-    A null among the inputs gives null without calling the function.
+    A null among the inputs gives null without calling the function.  With
+    ``skip_nulls=False`` the function is called for every row and gets None for null.
     """
     dtype = DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type
     arrow_type = to_arrow_type(dtype)
@@ -166,6 +169,6 @@ def scalar_udf(fn: Callable[..., object], return_type: DataType | str = "string"
     @F.arrow_udf(dtype)
     def apply(*columns: pa.Array) -> pa.Array:
         rows = zip(*(c.to_pylist() for c in columns))
-        return pa.array([None if None in row else fn(*row) for row in rows], arrow_type)
+        return pa.array([None if skip_nulls and None in row else fn(*row) for row in rows], arrow_type)
 
     return apply

@@ -9,6 +9,7 @@ partially aggregated on each task before a tiny shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import (
@@ -190,3 +191,17 @@ def infer_text_types(df: DataFrame, columns: Sequence[str] | None = None) -> dic
         else:
             out[name] = "string"
     return out
+
+
+def merge_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of frames whose columns differ in number, order or type.
+
+    Columns are matched by name and are null where a frame lacks them.  A column
+    that comes in several types becomes text, so no value is lost.
+    """
+    types: dict[str, set[str]] = {}
+    for field in (f for frame in frames for f in frame.schema.fields):
+        types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    texts = [name for name, found in types.items() if len(found) > 1]
+    as_text = lambda frame: frame.withColumns({c: P.column([c]).cast("string") for c in texts if c in frame.columns})
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(as_text, frames))

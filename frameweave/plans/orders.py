@@ -11,11 +11,18 @@ single task.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import BooleanType, StructField
 
+from frameweave import paths as P
 from frameweave.functions.parsing import epoch_seconds, parse_long, utc_day
 from frameweave.operators.fields import apply_mapping
-from frameweave.operators.rows import filter_records
+from frameweave.operators.rows import filter_records, map_records
+from frameweave.operators.upserts import merge_into_parts, read_parts
 from frameweave.operators.versions import latest_by_key, merge_latest, upsert_keyed_table
 from frameweave.plans.sqltext import day_of, epoch_of, long_of
 from frameweave.session import scratch_path
@@ -94,6 +101,90 @@ FROM order_feed
 """
 
 
+# Changes to ``ORDER_MAPPING`` that are mistakes: the entry they replace, and what stands there instead.
+FAULTY_MAPPINGS = {
+    "wrong_source_type": ("customer_id", ("customer_id", "Long", "customer_id", "Long")),
+    "unknown_path": ("zipcode", ("zip_code", "String", "zip", "Long")),
+    "duplicate_target": ("customer_id", ("customer_id", "String", "order_id", "Long")),
+    "target_within_target": ("customer_id", ("customer_id", "String", "order_id.customer", "Long")),
+}
+
+
+def apply_mapping_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the feed under the right mapping and under each faulty one; report what stops which job.
+
+    A faulty mapping fails when it is applied, before Spark reads or writes a
+    row, so only the right one leaves a table in ``output_dir``.  Returns one
+    row per mapping with the field at fault and the error's text.
+    """
+    out = output_dir or scratch_path(spark, "mapped_orders")
+    feed = order_feed(spark, data_dir)
+    mappings = {"valid": ORDER_MAPPING} | {
+        name: [changed if entry[0] == replaced else entry for entry in ORDER_MAPPING]
+        for name, (replaced, changed) in FAULTY_MAPPINGS.items()
+    }
+    found = []
+    for name, mapping in mappings.items():
+        try:
+            write_parquet(apply_mapping(feed, mapping), f"{out}/{name}")
+            found.append((name, False, None, None))
+        except (KeyError, TypeError, ValueError) as error:
+            found.append((name, True, P.split_path(error.field)[0], error.args[0]))
+    return spark.createDataFrame(found, "mapping string, fails boolean, culprit string, message string")
+
+
+def repair_order(record: dict) -> dict:
+    """Mend the fields of a feed record and mark it as ``repaired`` if any of them changed.
+
+    Spaces around values go without a mark.  Mended are a ``C-`` before a
+    customer's digits, times in milliseconds or as UTC text, the last four
+    digits of a long zip code, and other spellings of YES and NO.
+    """
+    record = {name: value and value.strip(" ") for name, value in record.items()}
+    mended = dict(record)
+    if re.fullmatch(r"C-[0-9]+", record["customer_id"] or ""):
+        mended["customer_id"] = record["customer_id"][2:]
+    time = record["timestamp"] or ""
+    if re.fullmatch(r"[0-9]{13}", time):
+        mended["timestamp"] = str(int(time) // 1000)
+    elif re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", time):
+        try:
+            moment = datetime.strptime(time, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+            mended["timestamp"] = str(int(moment.timestamp()))
+        except ValueError:
+            pass  # no such day or hour
+    if re.fullmatch(r"[0-9]{5}-[0-9]{4}", record["zipcode"] or ""):
+        mended["zipcode"] = record["zipcode"][:5]
+    for answer in ("YES", "NO"):
+        if (record["essential_item"] or "").encode().upper() in (answer.encode(), answer[:1].encode()):
+            mended["essential_item"] = answer
+    if mended != record:
+        mended["repaired"] = True
+    return mended
+
+
+def repair_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row mended by ``repair_order`` and typed; ``repaired`` is true for mended rows and null for others."""
+    mended = map_records(order_feed(spark, data_dir).select(*FEED_COLUMNS), repair_order, [StructField("repaired", BooleanType())])
+    return apply_mapping(mended, [*ORDER_MAPPING, ("repaired", "boolean", "repaired", "boolean")])
+
+
+REPAIR_ORDER_RECORDS_SQL = f"""
+WITH trimmed AS (SELECT trim(order_id, ' ') AS o, trim(customer_id, ' ') AS c, trim(essential_item, ' ') AS e,
+                        trim("timestamp", ' ') AS t, trim(zipcode, ' ') AS z FROM order_feed),
+mended AS (
+  SELECT *, CASE WHEN regexp_full_match(c, 'C-[0-9]+') THEN c[3:] ELSE c END AS c2,
+    CASE WHEN regexp_full_match(e, '[Yy]([Ee][Ss])?') THEN 'YES' WHEN regexp_full_match(e, '[Nn][Oo]?') THEN 'NO' ELSE e END AS e2,
+    CASE WHEN regexp_full_match(t, '[0-9]{{13}}') THEN (t::BIGINT // 1000)::VARCHAR
+         WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+              THEN coalesce(epoch(TRY_CAST(t[:19] AS TIMESTAMP))::BIGINT::VARCHAR, t) ELSE t END AS t2,
+    CASE WHEN regexp_full_match(z, '[0-9]{{5}}-[0-9]{{4}}') THEN z[:5] ELSE z END AS z2 FROM trimmed)
+SELECT {long_of('o')} AS order_id, {long_of('c2')} AS customer_id, e2 AS essential_item, {long_of('t2')} AS "timestamp",
+  {long_of('z2')} AS zip, CASE WHEN c2 <> c OR e2 <> e OR t2 <> t OR z2 <> z THEN true END AS repaired
+FROM mended
+"""
+
+
 def sample_order_feed(
     spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
@@ -260,6 +351,59 @@ def order_latest_state_upsert(
     return typed_latest_orders(table)
 
 
+def merge_order_deliveries(
+    spark: SparkSession, deliveries: Sequence[DataFrame], table_dir: str | None = None, report_dir: str | None = None
+) -> DataFrame:
+    """Merge deliveries of the feed one by one into the same table of latest versions.
+
+    Each merge rewrites only the parts of the table in which an order changed.
+    The table is read back after every merge and kept under ``report_dir``.
+    Returns those copies, numbered by ``merge`` from 1 on.
+    """
+    table = table_dir or scratch_path(spark, "order_versions")
+    report = report_dir or scratch_path(spark, "order_versions_by_merge")
+    for merge, delivery in enumerate(deliveries, 1):
+        versions = latest_order_versions(delivery)
+        merge_into_parts(spark, table, versions, "order_id", VERSION_ORDER)
+        write_parquet(typed_latest_orders(read_parts(spark, table, versions.schema)), f"{report}/merge={merge}")
+    merged = spark.read.parquet(report)
+    return merged.select(F.col("merge").cast("int").alias("merge"), *merged.drop("merge").columns)
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with the time span in which it held.
+
+    A version is an order and a timestamp; of rows equal in both, the one
+    ranked highest by ``VERSION_ORDER`` counts.  A version holds from
+    ``valid_from`` until the next begins, the latest without end; a version
+    without a timestamp comes first.
+    """
+    feed = order_feed(spark, data_dir).select(
+        parse_long("order_id").alias("order_id"), parse_long("timestamp").alias("valid_from"), *VERSION_ORDER[1:]
+    )
+    best = feed.where(F.col("order_id").isNotNull()).groupBy("order_id", "valid_from").agg(F.max(F.struct(*VERSION_ORDER[1:])).alias("best"))
+    later = Window.partitionBy("order_id").orderBy(F.col("valid_from").asc_nulls_first())
+    return best.select(
+        "order_id",
+        parse_long("best.customer_id").alias("customer_id"),
+        F.col("best.essential_item").alias("essential_item"),
+        parse_long("best.zipcode").alias("zip"),
+        "valid_from",
+        F.lead("valid_from").over(later).alias("valid_to"),
+        F.lead("valid_from").over(later).isNull().alias("is_current"),
+    )
+
+
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH r AS (SELECT {long_of('order_id')} AS oid, {long_of('"timestamp"')} AS ts, essential_item, zipcode, customer_id FROM order_feed),
+best AS (SELECT *, row_number() OVER (PARTITION BY oid, ts ORDER BY essential_item DESC NULLS LAST, zipcode DESC NULLS LAST,
+                                      customer_id DESC NULLS LAST) AS rn FROM r WHERE oid IS NOT NULL)
+SELECT oid AS order_id, {long_of('customer_id')} AS customer_id, essential_item, {long_of('zipcode')} AS zip, ts AS valid_from,
+       lead(ts) OVER w AS valid_to, lead(ts) OVER w IS NULL AS is_current
+FROM best WHERE rn = 1 WINDOW w AS (PARTITION BY oid ORDER BY ts NULLS FIRST)
+"""
+
+
 LATEST_ORDER_VERSIONS_SQL = f"""
 WITH r AS (
   SELECT {long_of('order_id')} AS oid, {long_of('"timestamp"')} AS ts, essential_item, zipcode, customer_id

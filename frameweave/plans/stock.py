@@ -15,8 +15,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from frameweave.functions.parsing import parse_long
 from frameweave.operators.fields import drop_null_fields, split_fields
-from frameweave.operators.nested import flatten_structs, json_object_text, json_text, json_value, unbox_json
+from frameweave.operators.nested import (
+    flatten_structs,
+    json_kind,
+    json_object_rows,
+    json_object_text,
+    json_text,
+    json_value,
+    unbox_json,
+)
 from frameweave.operators.rows import row_side, split_rows
+from frameweave.operators.sequences import with_previous
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
 from frameweave.sources.sinks import tap_sample, write_concurrently, write_json, write_parquet
@@ -24,6 +33,10 @@ from frameweave.sources.sinks import tap_sample, write_concurrently, write_json,
 # Payload keys that are bookkeeping, not produce.
 NON_PRODUCE_KEYS = ["counted_at", "recall_note"]
 
+PRODUCE_KEYS = [
+    "apricot", "blueberry", "cherry", "fig", "guava", "kiwi", "lemon", "lime", "melon", "papaya", "peach", "plum", "quince",
+]
+
 # Bounds of the papaya split (exclusive) and the names of its two sides.
 PAPAYA_LOW = 100
 PAPAYA_HIGH = 200
@@ -79,6 +92,29 @@ def latest_stock_per_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each warehouse's stock of each produce item changed from one count to the next.
+
+    ``change`` is null for an item's first count; counts that can't be read
+    are passed over.  Of payloads with one time and warehouse the greatest
+    text counts.  Times are text, so their first ten characters, the day, keep
+    their order: a busy warehouse is compared day by day.
+    """
+    rows = json_object_rows(stock_levels(spark, data_dir).where(F.col("warehouse_loc").isNotNull()), "data", "_v")
+    time = F.try_variant_get("_v", "$.counted_at", "variant")
+    counts = F.array(*(
+        F.struct(F.lit(p).alias("produce"), produce_count(json_text(F.try_variant_get("_v", f"$.{p}", "variant"))).alias("units"))
+        for p in PRODUCE_KEYS
+    ))
+    timed = rows.select("warehouse_loc", "data", F.when(json_kind(time) == "string", json_text(time)).alias("counted_at"), counts.alias("counts"))
+    payloads = timed.where(F.col("counted_at").isNotNull()).groupBy("warehouse_loc", "counted_at").agg(
+        F.max(F.struct("data", "counts")).alias("payload")
+    )
+    items = payloads.select("warehouse_loc", "counted_at", F.inline("payload.counts")).where(F.col("units").isNotNull())
+    compared = with_previous(items, ["warehouse_loc", "produce"], "counted_at", F.substring("counted_at", 1, 10), "units", "before")
+    return compared.select("warehouse_loc", "produce", "counted_at", "units", (F.col("units") - F.col("before")).alias("change"))
+
+
 # SQL: parsed payloads with one row per produce entry (key k, text value x).
 _PAYLOADS_SQL = "SELECT * FROM stock_levels WHERE json_valid(data) AND json_type(data) = 'OBJECT'"
 _ENTRIES_SQL = f"""
@@ -107,6 +143,17 @@ FROM w LEFT JOIN e USING (warehouse_loc) GROUP BY w.warehouse_loc, w.counted_at
 """
 
 
+STOCK_MOVEMENTS_SQL = f"""
+WITH p AS (SELECT warehouse_loc, json_extract_string(data, '$.counted_at') AS counted_at, max(data) AS data
+           FROM ({_PAYLOADS_SQL}) WHERE warehouse_loc IS NOT NULL AND json_type(data, '$.counted_at') = 'VARCHAR' GROUP BY ALL),
+e AS (SELECT warehouse_loc, k AS produce, counted_at, {_count_sql("json_extract_string(data, '$.' || k)")} AS units
+      FROM p, unnest({PRODUCE_KEYS}) AS t(k))
+SELECT warehouse_loc, produce, counted_at, units,
+       units - lag(units) OVER (PARTITION BY warehouse_loc, produce ORDER BY counted_at) AS change
+FROM e WHERE units IS NOT NULL
+"""
+
+
 def stock_totals_by_produce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per produce key over all parsed payloads: readable counts, their total, unreadable values.
 

@@ -25,7 +25,14 @@ from frameweave.operators.nested import (
 )
 from frameweave.operators.rows import filter_records
 from frameweave.operators.schema import resolve_choice
-from frameweave.plans.orders import is_essential, order_feed, typed_orders
+from frameweave.plans.orders import (
+    LATEST_ORDER_VERSIONS_SQL,
+    is_essential,
+    latest_order_versions,
+    order_feed,
+    typed_latest_orders,
+    typed_orders,
+)
 from frameweave.plans.sqltext import long_of
 from frameweave.session import scratch_path
 from frameweave.sources.files import read_table_file
@@ -176,6 +183,29 @@ FROM e GROUP BY customer_id
 """
 
 
+def order_shipping_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current order with the address that the zip documents list for its customer under its zip.
+
+    Addresses are reduced to one row per customer and zip before the join, so
+    no order multiplies: the smallest one, and how many distinct ones there are.
+    """
+    entries = customer_entries(spark, data_dir).where("customer_id is not null and zip is not null and address is not null")
+    listed = entries.groupBy("customer_id", "zip").agg(
+        F.min("address").alias("address"), F.count_distinct("address").alias("n_addresses")
+    )
+    orders = typed_latest_orders(latest_order_versions(order_feed(spark, data_dir))).select("order_id", "customer_id", "zip")
+    return orders.join(listed, ["customer_id", "zip"], "left").select(
+        "order_id", "customer_id", "zip", "address", F.coalesce("n_addresses", F.lit(0)).cast("long").alias("n_addresses")
+    )
+
+
+ORDER_SHIPPING_LIST_SQL = f"""
+WITH listed AS (SELECT zip, customer_id, min(address) AS address, count(DISTINCT address) AS n_addresses FROM ({ENTRIES_SQL}) GROUP BY ALL)
+SELECT o.order_id, o.customer_id, o.zip, l.address, coalesce(l.n_addresses, 0) AS n_addresses
+FROM ({LATEST_ORDER_VERSIONS_SQL}) o LEFT JOIN listed l ON o.customer_id = l.customer_id AND o.zip = l.zip
+"""
+
+
 def orders_without_known_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (order_id, customer_id) pairs whose customer appears in no zip document.
 

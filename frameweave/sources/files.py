@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from frameweave import paths as P
+from frameweave.operators.nested import json_object_rows, parse_json_rows
 from frameweave.operators.schema import infer_text_types
 
 # JSON and CSV timestamps are written and read with microseconds; the
@@ -48,17 +49,16 @@ def read_json(
     """Read JSON files (one document per line unless ``multi_line``).
 
     Without a schema the schema is inferred from every line.  Lines that are
-    not JSON objects give no row.
+    not JSON objects, or hold more text than one, give no row.
     """
-    reader = spark.read.options(
-        mode="DROPMALFORMED",
-        multiLine=multi_line,
-        timestampFormat=TIMESTAMP_FORMAT,
-        timestampNTZFormat=TIMESTAMP_NTZ_FORMAT,
-    )
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(_paths(paths))
+    formats = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT}
+    if multi_line:
+        reader = spark.read.options(mode="DROPMALFORMED", multiLine=True, **formats)
+        return (reader.schema(schema) if schema is not None else reader).json(_paths(paths))
+    lines = spark.read.text(_paths(paths))
+    if schema is None:
+        return parse_json_rows(lines, "value")
+    return json_object_rows(lines, "value").select(F.from_json("value", schema, formats).alias("row")).select("row.*")
 
 
 # An empty unquoted field is null and an empty quoted field an empty string:
@@ -137,6 +137,11 @@ def _sql_text(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     """The data files directly under a folder (hidden and marker files skipped), sorted by name."""
     jvm = spark.sparkContext._jvm
