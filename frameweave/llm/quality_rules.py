@@ -24,7 +24,7 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 PILED_MARKS = r"[!?*#]{2,}"
 NO_LETTER = r"^[^\p{L}\p{N}]+$"
 #: Entries of at most three words between separators, four entries or more.
-NAVIGATION = r"^\s*(?:[^\s|»›•·]+(?:\s+[^\s|»›•·]+){0,2}\s*[|»›•·]\s*){3,}"
+NAVIGATION = r"^\s*(?:[^\s|»›•·]+(?:\s+[^\s|»›•·]+){0,2}\s*[|»›•·]\s*){3}"
 #: Short lines with these phrases are notices, not prose.
 BOILERPLATE = (
     r"(?i)^.{0,200}\b(?:all rights reserved|copyright|licen[cs]ed under|released under|cookies?|privacy policy"
