@@ -11,18 +11,18 @@ count as one blank.  Corpus counts are summed in Spark over all training texts.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from frameweave.llm.words import slices
 
 PROFILE_SIZE = 400
 UNKNOWN = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 _BITS = 21  # of a code point
 
 
