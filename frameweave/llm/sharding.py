@@ -6,20 +6,25 @@ median is found from histograms: sums of bytes per bucket are made in Spark,
 and the bucket that holds the middle is divided further until what it holds
 no longer matters.  The driver sees only these bounded histograms.
 
-Within one value of a dimension rows are ordered by text, so copies of a text
-stay in one shard unless they are too many for the shards to be even.
+The tree is built over distinct texts, so copies of a text always share a
+shard.  Only copies that outweigh a whole shard are dealt out in pieces.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StringType
 
 from frameweave.llm.staging import staged
 
 SHARDS = 16
+DIMENSIONS = ("lang", "source", "n_chars")
+#: Copies of one text that outweigh a shard are dealt out in pieces of this part of a shard.
+PIECE = 0.01
 #: A cut may be off by this part of one shard.
 TOLERANCE = 0.002
 ROWS_PER_NUMBERED_GROUP = 2000
@@ -126,28 +131,51 @@ def numbered(rows: DataFrame, group: str, order: list[str], to: str) -> DataFram
     ).drop("part", "offset")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _number(docs: DataFrame, name: str) -> Column:
+    """A dimension as a number: text by its first six bytes, which keep its order."""
+    if not isinstance(docs.schema[name].dataType, StringType):
+        return F.col(name).cast("double")
+    return F.conv(F.rpad(F.substring(F.hex(F.col(name).cast("binary")), 1, 12), 12, "0"), 16, 10).cast("double")
+
+
+def shard_documents(
+    docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text", dimensions: Sequence[str] = DIMENSIONS
+) -> DataFrame:
     """Put each document into one of ``shards`` shards (a power of two) of nearly equal bytes.
 
-    A document's size is its UTF-8 length plus one; a null text has length 0
-    and the checksum of an empty one.  The tree's dimensions are the length (in
-    powers of two) and the checksum.  Returns one row per input row with the
-    id, ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's number
-    within its shard.
+    ``dimensions`` are the columns of metadata by which the tree divides the
+    documents; copies of a text count under the smallest values among them.  A
+    document's size is its UTF-8 length plus one; a null text has length 0 and
+    the checksum of an empty one.  Returns one row per input row with the id,
+    ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's number within
+    its shard.
     """
     levels = shards.bit_length() - 1
     if shards != 2**levels:
         raise ValueError(f"the number of shards must be a power of two, not {shards}")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(
+    names = [f"dimension{k}" for k in range(len(dimensions))]
+    rows = staged(docs.select(
         F.col(id_col).alias("id"),
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        _code(text, _DIGIT * _TEXT_DIGITS).alias("text_code"),
-        _code(F.col(id_col), _DIGIT * _ROW_DIGITS).alias("row_code"),
-    ).withColumn("length", F.log2("size"))
-    split = split_by_metadata(staged(rows, "document-sizes"), ["length", "text_crc32"], levels)
-    return numbered(split, "shard", ["id", "size", "text_crc32"], "slot").select(
+        F.xxhash64(text).alias("text_hash"),
+        F.monotonically_increasing_id().alias("row"),
+        *(_number(docs, d).alias(name) for d, name in zip(dimensions, names)),
+    ), "document-sizes")
+    same_text = ["text_hash", "text_crc32", "piece"]
+    shard_size = (rows.agg(F.sum("size")).first()[0] or 0) / shards
+    # Fewer texts than there are shards can outweigh one.
+    heavy = rows.groupBy("text_hash").agg(F.sum("size").alias("size")).where(F.col("size") > shard_size).collect()
+    pieces = F.lit(1)
+    for found in heavy:
+        pieces = F.when(F.col("text_hash") == found["text_hash"], math.ceil(found["size"] / shard_size / PIECE)).otherwise(pieces)
+    rows = rows.withColumn("piece", F.pmod(F.xxhash64("row"), pieces))
+    texts = rows.groupBy(*same_text).agg(F.sum("size").alias("size"), *(F.min(name).alias(name) for name in names))
+    texts = texts.withColumn("text_code", _code(F.col("text_hash"), _DIGIT * _TEXT_DIGITS)).withColumn("row_code", _code(F.col("piece"), _DIGIT * _ROW_DIGITS))
+    split = split_by_metadata(staged(texts, "text-sizes"), names, levels).select(*same_text, "shard")
+    placed = staged(rows.join(split, same_text).select("id", "size", "text_crc32", "shard"), "sharded")
+    return numbered(placed, "shard", ["id", "size", "text_crc32"], "slot").select(
         F.col("id").alias(id_col), "size", "text_crc32", "shard", "slot"
     )
 
