@@ -27,7 +27,11 @@ BAD, GOOD, SILENT = 0, 1, 2
 TRAINING_ROWS = 20_000
 FEATURE_BITS = 18
 EPOCHS = 15
-MOST_ERRORS = 0.002
+#: Documents without a human judgement count for this many in all, or for as many as were judged.
+UNCHECKED_WEIGHT = 1000
+#: What is assumed of a labeller before any evidence: its right and wrong votes, and how often it is silent on bad and good documents.
+TRUSTED_VOTES = (2.0, 1.0)
+TRUSTED_SILENCE = {BAD: 17.0, GOOD: 1000.0}
 _CLASSES = np.zeros(256, dtype=np.int64)
 _CLASSES[[b for b in range(256) if chr(b) in "|<>#*$%&{}[]=_~^"]] = 1  # markup and separators
 _CLASSES[[ord("!"), ord("?")]] = 2
@@ -52,22 +56,27 @@ def heuristic_votes(text: Column) -> dict[str, Column]:
 def pattern_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """The probability of ``BAD`` for each vote pattern, by expectation maximisation.
 
-    ``patterns`` has a row per pattern and a column per labeller.  Each
-    labeller sees faults that others don't look for.  So that their silence
-    doesn't outvote it, its error rate is estimated only up to ``MOST_ERRORS``.
+    ``patterns`` has a row per pattern and a column per labeller; the last
+    column holds people's votes, which count as they are.  The first estimate of the other labellers'
+    accuracy comes from documents that people judged, later ones from all; but
+    documents without a judgement never outweigh those with one.  A labeller
+    that nobody has checked is trusted, and one that people contradict loses
+    its vote.  Silence says nothing, for each labeller looks for other faults.
     """
-    said_bad, said_good = (patterns == BAD).any(axis=1), (patterns == GOOD).any(axis=1)
-    bad = np.where(said_bad, 0.9, np.where(said_good, 0.05, 0.1))
-    votes = patterns[:, :, None] == np.arange(3)
-    for _ in range(rounds):
-        odds = 0.0
-        for weight, sign in ((counts * bad, 1), (counts * (1 - bad), -1)):
-            said = (votes * weight[:, None, None]).sum(axis=0) + 0.5
-            said /= said.sum(axis=1, keepdims=True)
-            wrong = BAD if sign < 0 else GOOD
-            said[:, wrong] = np.minimum(said[:, wrong], MOST_ERRORS)
-            odds = odds + sign * (np.log(weight.sum() + 1) + (votes * np.log(said)).sum(axis=(1, 2)))
-        bad = 1 / (1 + np.exp(np.clip(-odds, -50, 50)))
+    people, votes = patterns[:, -1], patterns[:, :-1, None] == np.array([BAD, GOOD])
+    checked = people != SILENT
+    limit = max(counts[checked].sum(), UNCHECKED_WEIGHT) / max(counts[~checked].sum(), 1)
+    judged, everything = counts * checked, np.where(checked, counts, counts * min(limit, 1))
+    bad = np.where(people == BAD, 0.98, 0.02)
+    for step in range(rounds):
+        weights = everything if step else judged
+        odds = np.log((weights @ bad + 1) / (weights @ (1 - bad) + 9))
+        for of_class, right, sign in ((bad, BAD, 1), (1 - bad, GOOD, -1)):
+            said = np.einsum("p,plv->lv", weights * of_class, votes)
+            trusted = np.where(np.array([BAD, GOOD]) == right, *TRUSTED_VOTES)
+            rate = (said + trusted) / ((weights * of_class).sum() + trusted.sum() + TRUSTED_SILENCE[right])
+            odds = odds + sign * (votes * np.log(rate)).sum(axis=(1, 2))
+        bad = np.where(checked, bad, 1 / (1 + np.exp(np.clip(-odds, -50, 50))))
     return bad
 
 
