@@ -116,7 +116,7 @@ def remove_repeated_lines(
     that belong to a copy of another run.  Lines without words are never
     compared or deleted.
     Keeps every row and column of ``docs``, with the text changed, and adds
-    ``n_lines`` and ``n_removed_lines``.  A null text stays null with no lines;
+    ``n_lines`` and ``n_removed_lines``, unless ``docs`` has a column of that name.  A null text stays null with no lines;
     rows without an id and rows repeated in full stay as they are.
     """
     keyed = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("version"), F.col(text_col).alias("text"))
@@ -127,10 +127,10 @@ def remove_repeated_lines(
     lines = F.split(F.col(text_col), "\n")
     stays = lambda line, k: ~F.array_contains("__gone", k)
     text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(F.array_join(F.filter(lines, stays), "\n"))
+    counts = {"n_lines": F.size(lines), "n_removed_lines": F.size("__gone")}
     return joined.select(
         *(text.alias(c) if c == text_col else docs[c] for c in docs.columns),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("__gone"), F.lit(0)).alias("n_removed_lines"),
+        *(F.coalesce(n, F.lit(0)).alias(name) for name, n in counts.items() if name not in docs.columns),
     )
 
 

@@ -88,6 +88,8 @@ def test_repeated_lines(make, texts):
     assert len(rows) == len(texts)
     assert {r["doc_id"]: r["text"] for r in rows} == without_repeated_runs(texts)
     assert remove_repeated_lines(make([])).count() == 0
+    own = remove_repeated_lines(make(texts[:3]).withColumnRenamed("n_chars", "n_lines"))
+    assert own.columns == ["doc_id", "text", "lang", "source", "n_lines", "n_removed_lines"] and own.where("n_lines is null").count() == 3
 
 
 def test_repeated_runs_go_with_their_short_lines(make):

@@ -29,6 +29,8 @@ def test_quality_rules_count_as_plain_python_does(make, texts):
         assert (row["n_words"], row["word_chars"], row["n_dup_lines"], row["n_repeat_words"], row["base_failed"]) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated), failed)
         assert row["n_symbols"] == len(re.findall(r"[#*$%&|<>]", text))
+    (long_menu,) = clean_lines(make([(1, "ab | " * 100_000)])).collect()
+    assert long_menu["n_words"] == 200_000 and long_menu["n_failed_lines"] == 1 and not long_menu["kept"]
     assert found[5]["kept"] and not found[71]["kept"]
     assert found[70]["n_failed_lines"] == 3 and menu not in found[70]["clean_text"]
 
@@ -39,6 +41,12 @@ def test_posteriors_follow_a_reliable_labeller():
     assert bad[0] > 0.9 and bad[3] > 0.5 and bad[1] < 0.1 and bad[2] < 0.3
 
 
+def test_a_labeller_that_people_contradict_loses_its_vote():
+    patterns = np.array([[BAD, SILENT, BAD], [BAD, SILENT, GOOD], [BAD, SILENT, SILENT], [SILENT, SILENT, GOOD], [SILENT, BAD, BAD], [SILENT, BAD, SILENT]])
+    bad = pattern_posteriors(patterns, np.array([10.0, 990.0, 5000.0, 1000.0, 100.0, 300.0]))
+    assert bad[2] < 0.1 and bad[5] > 0.9
+
+
 def test_quality_model_learns_words_that_no_heuristic_knows(spark, make):
     draw = random.Random(2)
     prose = lambda extra: " ".join(draw.choice(["ra", "bo", "lim", "tesk", "varn", "sip", "quen"]) + str(k % 7) * (k % 3 == 0) + extra * (k % 20 == 0) for k in range(80))
@@ -81,10 +89,10 @@ def test_languages(spark):
     draw = random.Random(4)
     text = lambda lang: " ".join("".join(draw.choice(letters[lang]) for _ in range(4)) for _ in range(40))
     known = spark.createDataFrame([(text(lang), lang) for lang in letters for _ in range(40)], "text string, lang string")
-    rows = [(k, text(lang)) for k, lang in enumerate(["aa", "bb"] * 10)] + [(20, None), (21, "12 !"), (22, "")]
+    rows = [(k, text(lang)) for k, lang in enumerate(["aa", "bb"] * 10)] + [(20, None), (21, "12 !"), (22, ""), (23, "½ ² Ⅷ")]
     found = {r["doc_id"]: r for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), language_profiles(known)).collect()}
     assert [found[k]["lang_pred"] for k in range(20)] == ["aa", "bb"] * 10
-    assert all(found[k]["lang_pred"] == "und" and found[k]["score"] == 0 for k in (20, 21, 22))
+    assert all(found[k]["lang_pred"] == "und" and found[k]["score"] == 0 for k in (20, 21, 22, 23))
 
 
 def test_shards(make, texts):
@@ -101,3 +109,18 @@ def test_shards(make, texts):
         slots = sorted(r["slot"] for r in found if r["shard"] == shard)
         assert slots == list(range(len(slots)))
     assert shard_documents(make([])).count() == 0
+
+
+def test_copies_share_a_shard_and_metadata_decides(spark):
+    # Made-up texts, each of them twice under other metadata; one language weighs as much as all others.
+    rows = [(2 * k + c, f"text {k}", "aa" if k % 2 else "bb", f"s{c}", k) for k in range(600) for c in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    two = {r["doc_id"]: r["shard"] for r in shard_documents(docs, shards=2).collect()}
+    assert len({(lang, two[i]) for i, _, lang, _, _ in rows}) <= 3  # at most a few texts at the median lie beyond it
+    assert sum(two[i] != (lang == "bb") for i, _, lang, _, _ in rows) < 20
+    eight = {r["doc_id"]: r["shard"] for r in shard_documents(docs, shards=8).collect()}
+    assert set(eight.values()) == set(range(8)) and all(eight[2 * k] == eight[2 * k + 1] for k in range(600))
+    # Copies that outweigh a shard are dealt out.
+    heavy = spark.createDataFrame([(k, "ra bo lim", None, None, None) for k in range(3000)] + rows, docs.schema)
+    sizes = Counter(r["shard"] for r in shard_documents(heavy, shards=8).collect())
+    assert len(sizes) == 8 and max(sizes.values()) < 1.2 * min(sizes.values())
