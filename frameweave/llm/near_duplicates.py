@@ -13,8 +13,8 @@ Candidates are confirmed on full sets without comparing all pairs of a bucket:
 3. Members that fail might still match another member.  The comparison left
    behind bitmaps of what each lacks of the centre's set and what it has
    beside it; these bound the overlap of any two members.  Only pairs that can
-   still reach the threshold are compared, and only if no links through centres
-   have brought them together yet.
+   still reach the threshold are compared, and only if links to centres don't
+   connect them already.
 
 So no group of candidates falls apart, however large a bucket is.  A pair at
 the threshold itself escapes all bands with a probability below one in a
@@ -152,8 +152,10 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     spokes = staged(_compared(stars, texts, shingle_words), "centre-overlaps")
 
     linked = spokes.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = connected_components(linked).select(F.col("node").alias("id"), "component")
-    members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    # Most members of a large group reach the same centre in one or two links, and need no other.
+    hubs = linked.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("hub"))
+    groups = linked.join(hubs, "dst", "left").groupBy(F.col("src").alias("id")).agg(F.min(F.least("dst", "hub")).alias("reached"))
+    members = members.join(groups, "id", "left").withColumn("reached", F.coalesce("reached", "id"))
 
     # Whatever two members share lies inside the centre's set or outside it.
     seen = members.join(
@@ -171,7 +173,7 @@ def _links(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFram
     lacked = sum(F.bit_count(F.col("x_missing")[k].bitwiseOR(F.col("y_missing")[k])) for k in range(_BITS // 64))
     most = F.col("x_b_size") - lacked + F.least(common_rest("x", "y"), common_rest("y", "x"))
     once = F.col("y_linked") | (F.col("x_id") < F.col("y_id"))
-    apart = F.col("x_component") != F.col("y_component")
+    apart = F.col("x_reached") != F.col("y_reached")
     open_pairs = x.join(y, "band").where(apart & once & _reaches(most, F.col("x_a_size"), F.col("y_a_size")))
     others = _compared(open_pairs.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct(), texts, shingle_words)
     return linked.unionByName(
