@@ -8,13 +8,14 @@ banded; documents that agree on a whole band are candidates.
 Candidates are confirmed on full sets without comparing all pairs of a bucket:
 
 1. Equal sets are one node from the start.
-2. Each bucket's members are compared with the bucket's most central member
+2. Each set has an odd sketch: bits that its shingles flip.  What two sets share
+   flips the same bits in both, so the bits in which they differ are never
+   more than the shingles in which they differ.  Pairs with too many are out.
+3. Each bucket's members are compared with the bucket's most central member
    only.  Those that pass are linked through it.
-3. Members that fail might still match another member.  The comparison left
-   behind bitmaps of what each lacks of the centre's set and what it has
-   beside it; these bound the overlap of any two members.  Only pairs that can
-   still reach the threshold are compared, and only if links to centres don't
-   connect them already.
+4. Members that fail might still match another member.  Such pairs are compared
+   if their sketches allow it, and only if links to centres don't connect them
+   already.  A pair that meets in several buckets counts in the first.
 
 So no group of candidates falls apart, however large a bucket is.  A pair at
 the threshold itself escapes all bands with a probability below one in a
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from frameweave.llm.staging import staged
 from frameweave.llm.words import mixed, sequence_hashes, slices, split_words
@@ -45,7 +46,7 @@ PERMUTATIONS = BANDS * BAND_VALUES // 2
 _random = np.random.default_rng(41)
 _FACTORS = _random.integers(0, 2**31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_SALTS = _random.integers(0, 2**64, BANDS, dtype=np.uint64)
-_BITS = 256
+_LEAST_BITS = 256
 _BLOCK = 4096
 
 
@@ -78,107 +79,106 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each number of shingles that is odd; at least as many bits as shingles, by powers of two."""
+    bits = max(_LEAST_BITS, 1 << (len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8), bitorder="little").view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch, "text"):
-            counts, keys, bands = [], [], []
+            counts, keys, bands, sketches = [], [], [], []
             for shingles in shingle_sets(part.column("text"), shingle_words):
+                some = len(shingles) > 0
                 counts.append(len(shingles))
-                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-                bands.append(band_keys(shingles) if len(shingles) else None)
+                keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if some else None)
+                bands.append(band_keys(shingles) if some else None)
+                sketches.append(odd_sketch(shingles) if some else None)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_key", "bands"],
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_key", "bands", "sketch"],
             )
 
 
-def _bitmap(hashes: np.ndarray) -> list[int]:
-    # One bit for each hash, shared by those that end alike.
-    bits = np.zeros(_BITS, dtype=np.uint8)
-    bits[(hashes & np.uint64(_BITS - 1)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.int64).tolist()
-
-
-def _overlaps(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of each pair; rows come sorted by ``b``, whose set is kept from row to row."""
-    last, centre = None, None
+def _similar(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """The pairs whose texts reach the threshold; rows come sorted by ``b``, whose set is kept from row to row."""
+    last, other = None, None
     for batch in batches:
         for part in slices(batch, "a_text"):
-            rows = []
             ids = part.column("b").to_pylist()
+            linked = []
             for row, shingles in enumerate(shingle_sets(part.column("a_text"), shingle_words)):
                 text = part.column("b_text")[row].as_py()
                 if last is None or last != (ids[row], text):
                     last = (ids[row], text)
-                    centre = next(shingle_sets(pa.array([text], pa.string()), shingle_words))
-                at = np.minimum(np.searchsorted(centre, shingles), len(centre) - 1)
-                common = centre[at] == shingles
-                missing = np.ones(len(centre), dtype=bool)
-                missing[at[common]] = False
-                rows.append((len(shingles), len(centre), int(common.sum()), _bitmap(shingles[~common]), _bitmap(centre[missing])))
-            size, other, shared, rest, missing = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("a"), part.column("b"), pa.array(size, pa.int64()), pa.array(other, pa.int64()),
-                 pa.array(shared, pa.int64()), *(pa.array(bits, pa.list_(pa.int64())) for bits in (rest, missing))],
-                ["a", "b", "a_size", "b_size", "shared", "rest", "missing"],
-            )
-
-
-def _compared(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Each pair (a, b) with its set sizes, overlap, and bitmaps of what ``a`` has beside ``b`` and of what it lacks."""
+                    other = next(shingle_sets(pa.array([text], pa.string()), shingle_words))
+                shared = 0
+                if len(other):
+                    at = np.minimum(np.searchsorted(other, shingles), len(other) - 1)
+                    shared = int((other[at] == shingles).sum())
+                union = len(shingles) + len(other) - shared
+                linked.append(shared > 0 and 100 * shared >= THRESHOLD_PERCENT * union)
+            yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _linked(pairs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Those of the pairs (a, b) that reach the threshold on their full sets."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("a_text"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("b_text"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "a_text", "b_text")
     kind = pairs.schema["a"].dataType.simpleString()
-    return joined.mapInArrow(
-        lambda batches: _overlaps(batches, shingle_words),
-        f"a {kind}, b {kind}, a_size long, b_size long, shared long, rest array<long>, missing array<long>",
-    ).withColumn("linked", _reaches(F.col("shared"), F.col("a_size"), F.col("b_size")))
-
-
-def _reaches(shared, a_size, b_size):
-    return 100 * shared >= THRESHOLD_PERCENT * (a_size + b_size - shared)
+    return joined.mapInArrow(lambda batches: _similar(batches, shingle_words), f"a {kind}, b {kind}")
+
+
+def _can_link(x: str, y: str) -> Column:
+    """Whether sizes and sketches leave it open that two sets reach the threshold."""
+    total = F.col(f"{x}_size") + F.col(f"{y}_size")
+    allowed = lambda differences: (100 + THRESHOLD_PERCENT) * differences <= (100 - THRESHOLD_PERCENT) * total
+    mine, other = F.col(f"{x}_sketch"), F.col(f"{y}_sketch")
+    # Sets of similar size have sketches of one length, or one twice as long, which folds into half.
+    length = F.least(F.size(mine), F.size(other))
+    folded = lambda sketch, k: F.get(sketch, k).bitwiseXOR(F.coalesce(F.get(sketch, k + length), F.lit(0).cast("long")))
+    flipped = F.aggregate(
+        F.sequence(F.lit(0), length - 1),
+        F.lit(0),
+        lambda n, k: n + F.bit_count(folded(mine, k).bitwiseXOR(folded(other, k))),
+    )
+    return allowed(F.abs(F.col(f"{x}_size") - F.col(f"{y}_size"))) & allowed(flipped)
 
 
-def _links(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Confirmed links (src, dst) that connect whatever the buckets' exact pairs would connect."""
     sizes = members.groupBy("band").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
     members = staged(members.join(sizes, "band"), "bucket-members")
-    central = members.groupBy("id").agg(F.sum("bucket_size").alias("weight"))
+    central = members.groupBy("id").agg(F.sum("bucket_size").alias("weight"), F.collect_set("band").alias("bands"))
     centres = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("weight", "id")).alias("centre"))
-    members = members.join(centres, "band").select("band", "id", "centre")
-    stars = members.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    spokes = staged(_compared(stars, texts, shingle_words), "centre-overlaps")
-
-    linked = spokes.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    # Most members of a large group reach the same centre in one or two links, and need no other.
-    hubs = linked.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("hub"))
-    groups = linked.join(hubs, "dst", "left").groupBy(F.col("src").alias("id")).agg(F.min(F.least("dst", "hub")).alias("reached"))
-    members = members.join(groups, "id", "left").withColumn("reached", F.coalesce("reached", "id"))
-
-    # Whatever two members share lies inside the centre's set or outside it.
-    seen = members.join(
-        spokes.select(F.col("a").alias("id"), F.col("b").alias("centre"), "a_size", "b_size", "shared", "rest", "missing", "linked"),
-        ["id", "centre"],
-    )
-    x = seen.where(~F.col("linked")).select("band", *(F.col(c).alias(f"x_{c}") for c in seen.columns if c != "band"))
-    y = seen.select("band", *(F.col(c).alias(f"y_{c}") for c in seen.columns if c != "band"))
+    members = members.join(centres, "band").where("id != centre").select("band", "id", "centre")
 
-    def common_rest(mine: str, other: str):
-        alone = sum(F.bit_count(F.col(f"{mine}_rest")[k].bitwiseAND(F.bitwise_not(F.col(f"{other}_rest")[k])))
-                    for k in range(_BITS // 64))
-        return F.col(f"{mine}_a_size") - F.col(f"{mine}_shared") - alone
+    named = lambda df, name: df.select(*(F.col(c).alias(name if c == "id" else f"{name}_{c}") for c in df.columns))
+    stars = members.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    stars = stars.join(named(sketches, "a"), "a").join(named(sketches, "b"), "b").where(_can_link("a", "b"))
+    spokes = staged(_linked(stars.select("a", "b").distinct(), texts, shingle_words).distinct(), "centre-links")
 
-    lacked = sum(F.bit_count(F.col("x_missing")[k].bitwiseOR(F.col("y_missing")[k])) for k in range(_BITS // 64))
-    most = F.col("x_b_size") - lacked + F.least(common_rest("x", "y"), common_rest("y", "x"))
-    once = F.col("y_linked") | (F.col("x_id") < F.col("y_id"))
+    # Most members of a large group reach the same centre in one or two links, and need no other.
+    hubs = spokes.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("hub"))
+    groups = spokes.join(hubs, "b", "left").groupBy(F.col("a").alias("id")).agg(F.min(F.least("b", "hub")).alias("reached"))
+    to_centre = spokes.select(F.col("a").alias("id"), F.col("b").alias("centre"), F.lit(True).alias("linked"))
+    members = members.join(to_centre, ["id", "centre"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    members = staged(members.drop("centre"), "bucket-links")
+
+    unlinked = members.where("not linked").select("band").distinct()
+    seen = members.join(unlinked, "band", "left_semi").join(groups, "id", "left").withColumn("reached", F.coalesce("reached", "id"))
+    seen = seen.join(central.select("id", "bands"), "id").join(sketches, "id")
+    x, y = named(seen.where("not linked"), "x"), named(seen, "y")
+    once = F.col("y_linked") | (F.col("x") < F.col("y"))
     apart = F.col("x_reached") != F.col("y_reached")
-    open_pairs = x.join(y, "band").where(apart & once & _reaches(most, F.col("x_a_size"), F.col("y_a_size")))
-    others = _compared(open_pairs.select(F.col("x_id").alias("a"), F.col("y_id").alias("b")).distinct(), texts, shingle_words)
-    return linked.unionByName(
-        others.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    )
+    first = F.array_min(F.array_intersect("x_bands", "y_bands")) == F.col("x_band")
+    met = (F.col("x_band") == F.col("y_band")) & apart & once & _can_link("x", "y") & first
+    open_pairs = x.join(y, met).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    return spokes.unionByName(_linked(open_pairs, texts, shingle_words)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def near_duplicate_groups(
@@ -200,7 +200,7 @@ def near_duplicate_groups(
     signed = staged(
         docs.mapInArrow(
             lambda batches: _sign(batches, shingle_words),
-            f"id {kind}, n_shingles long, set_key binary, bands array<long>",
+            f"id {kind}, n_shingles long, set_key binary, bands array<long>, sketch array<long>",
         ),
         "signatures",
     )
@@ -210,7 +210,8 @@ def near_duplicate_groups(
     placed = with_set.join(nodes, "set_key")
     # One document of each set of copies goes into the buckets.
     firsts = placed.where("id = node").select("id", F.explode("bands").alias("band"))
-    links = _links(firsts, docs.where("id is not null and text is not null"), shingle_words)
+    sketches = with_set.select("id", F.col("n_shingles").alias("size"), "sketch").distinct()
+    links = _links(firsts, sketches, docs.where("id is not null and text is not null"), shingle_words)
     # An id with several texts ties their sets together.
     spread = placed.groupBy("id").agg(F.min("node").alias("dst"), F.max("node").alias("top")).where("dst != top")
     ties = placed.join(spread, "id").select(F.col("node").alias("src"), "dst")

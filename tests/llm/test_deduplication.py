@@ -15,9 +15,8 @@ def shingles(text, size):
     return set(zip(*(words[k:] for k in range(size)))) if len(words) >= size else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("size", [4, 5])
-def test_near_duplicate_groups(make, texts, size):
-    sets = {i: shingles(t, size) for i, t in texts}
+def linked_groups(sets):
+    """The smallest id that each set reaches by links of 0.8 similarity, from all pairs."""
     group = {i: i for i in sets}
     changed = True
     while changed:
@@ -28,6 +27,13 @@ def test_near_duplicate_groups(make, texts, size):
                 if both and 100 * both >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                     group[a] = group[b] = min(group[a], group[b])
                     changed = True
+    return group
+
+
+@pytest.mark.parametrize("size", [4, 5])
+def test_near_duplicate_groups(make, texts, size):
+    sets = {i: shingles(t, size) for i, t in texts}
+    group = linked_groups(sets)
     rows = near_duplicate_groups(make(texts), shingle_words=size).collect()
     assert Counter(r["doc_id"] for r in rows) == Counter(i for i, _ in texts)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(sets[i]), group[i]) for i in sets}
@@ -42,6 +48,22 @@ def test_near_duplicates_share_runs_of_five_words(make):
     assert (kept(), kept(shingle_words=4)) == (2, 1)
 
 
+def test_near_duplicates_about_the_threshold(make):
+    # Made-up copies of one text, each shortened and changed so that many pairs just miss the threshold.
+    draw = random.Random(3)
+    base = [f"w{k}" for k in range(290)]
+    texts = []
+    for i in range(60):
+        words = base[: draw.randrange(240, 290)]
+        for at in draw.sample(range(len(words)), draw.randrange(2, 12)):
+            words[at] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    group = linked_groups({i: shingles(t, 5) for i, t in texts})
+    assert 5 < len(set(group.values())) < 55
+    rows = near_duplicate_groups(make(texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == group
+
+
 def test_near_duplicates_without_ids_or_rows(make):
     rows = near_duplicate_groups(make([(None, "ra bo lim tesk"), (1, "ra bo lim tesk")])).collect()
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in rows} == {(None, 1, True), (1, 1, True)} or {
