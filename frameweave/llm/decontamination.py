@@ -7,10 +7,13 @@ most steps.  Sampling a few steps gives a locality-sensitive hash; repeated
 with other walks it reaches the wanted recall.  Candidates are confirmed by
 their exact edit distance in words.
 
-Windows as long as a benchmark item slide over each whole text.  Only those
+Windows as long as a benchmark item slide over each whole text.  Walks over long
+sequences drift apart, so a long item is sought by its pieces: if the whole is
+within the allowed edits, so is one piece at least.  Only windows
 with enough of the benchmark's word pairs to be within the allowed distance
-are embedded.  Benchmarks are read in blocks of bounded size, each
-against all documents, so they may be of any size.
+are embedded.  Benchmarks are read in blocks of bounded size, each against all
+documents.  A block's passages are written before the next block is read, so
+no process ever holds more than one block.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from frameweave.llm.staging import staged
 from frameweave.llm.words import mixed, sequence_hashes, slices, split_words
 
 #: Edits per word of an item, in percent.
@@ -31,6 +35,8 @@ MAX_EDIT_PERCENT = 20
 WALKS = 20
 SAMPLED_STEPS = 3
 BLOCK_WORDS = 1_000_000
+#: Longer items are sought by equal pieces of this many words at most.
+PIECE_WORDS = 64
 _PAIR_BITS = np.uint64(20)
 _SEVERAL = -1
 
@@ -49,7 +55,7 @@ def _factors(step: int) -> np.ndarray:
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """For windows of the given lengths, one hash per walk of what it reads at its sampled steps."""
-    parts = []
+    parts = [np.zeros((WALKS, 0), dtype=np.uint64)]
     for i in range(0, len(starts), _TOGETHER):
         start, length = starts[i : i + _TOGETHER], lengths[i : i + _TOGETHER]
         # A walk moves on at every other step on average, so it leaves the window after about 2 * length.
@@ -68,19 +74,18 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return np.concatenate(parts, axis=1)
 
 
-def closest_span(item: list[int], text: list[int]) -> tuple[int, int, int]:
+def closest_span(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     """Least edit distance of the item to any span of the text, and that span."""
-    row = [(0, j) for j in range(len(text) + 1)]  # distance, and where the span began
+    # For each end of a span its distance in the upper half of a number and its begin in the lower half.
+    edit = 1 << 32
+    best = np.arange(len(text) + 1, dtype=np.int64)
+    added = best * edit
     for word in item:
-        new = [(row[0][0] + 1, 0)]
-        for j, other in enumerate(text):
-            changed, begin = row[j]
-            best = (changed + (word != other), begin)
-            best = min(best, (row[j + 1][0] + 1, row[j + 1][1]), (new[j][0] + 1, new[j][1]))
-            new.append(best)
-        row = new
-    end = min(range(len(row)), key=lambda j: row[j][0])
-    return row[end][0], row[end][1], end
+        new = best + edit
+        np.minimum(new[1:], best[:-1] + np.where(text == word, 0, edit), out=new[1:])
+        best = np.minimum.accumulate(new - added) + added
+    end = int((best // edit).argmin())
+    return int(best[end] // edit), int(best[end] % edit), end
 
 
 class BenchmarkIndex:
@@ -89,26 +94,30 @@ class BenchmarkIndex:
     def __init__(self, ids: list, texts: list[str]):
         found = split_words(pa.array(texts, pa.string()), fold_case=True)
         self.ids = ids
-        self.items: dict[int, list[int]] = {}
-        # For each word pair the length of the item that has it, or _SEVERAL.
+        self.items: dict[int, np.ndarray] = {}
+        # For each word pair the length of the piece that has it, or _SEVERAL.
         self.pairs = np.zeros(1 << int(_PAIR_BITS), dtype=np.int32)
-        sizes = np.diff(found.first)
-        numbers = np.flatnonzero(sizes)
-        for number in numbers.tolist():
-            words = found.hashes[found.first[number] : found.first[number + 1]]
-            self.items[number] = words.tolist()
-            codes = self._codes(words)
-            self.pairs[codes] = np.where(np.isin(self.pairs[codes], (0, len(words))), len(words), _SEVERAL)
-        self.lengths = np.unique(sizes[numbers]).tolist()
+        # Each piece's item, first word within the item, first word in the block, and length.
+        pieces = []
+        for number in np.flatnonzero(np.diff(found.first)).tolist():
+            first, end = int(found.first[number]), int(found.first[number + 1])
+            self.items[number] = found.hashes[first:end]
+            cuts = np.linspace(first, end, -(-(end - first) // PIECE_WORDS) + 1).astype(np.int64).tolist()
+            pieces += [(number, low - first, low, high - low) for low, high in zip(cuts, cuts[1:])]
+        self.item_of, self.offset, starts, sizes = np.array(pieces, dtype=np.int64).reshape(-1, 4).T
+        for start, size in zip(starts.tolist(), sizes.tolist()):
+            codes = self._codes(found.hashes[start : start + size])
+            self.pairs[codes] = np.where(np.isin(self.pairs[codes], (0, size)), size, _SEVERAL)
+        self.lengths = np.unique(sizes).tolist()
         # Stands behind the last text, for items that lost words there.
         self.filler = np.zeros(max(self.lengths, default=0) * MAX_EDIT_PERCENT // 100, dtype=np.uint64)
-        self.single_words = found.hashes[found.first[numbers][sizes[numbers] == 1]]
+        self.single_words = found.hashes[starts[sizes == 1]]
         # Walk keys in order, to look many up at once.
-        self.keys, self.numbers = [], []
-        for keys in walk_keys(found.hashes, found.first[numbers], sizes[numbers]) if len(numbers) else ():
+        self.keys, self.pieces = [], []
+        for keys in walk_keys(found.hashes, starts, sizes):
             order = np.argsort(keys, kind="stable")
             self.keys.append(keys[order])
-            self.numbers.append(numbers[order])
+            self.pieces.append(order)
 
     @staticmethod
     def _codes(hashes: np.ndarray) -> np.ndarray:
@@ -123,7 +132,7 @@ class BenchmarkIndex:
         known = np.append(0, np.cumsum(pairs != 0, dtype=np.int32))
         for length in self.lengths:
             if 1 < length <= len(hashes):
-                # An edit takes away two of an item's word pairs at most.
+                # An edit takes away two of a piece's word pairs at most.
                 enough = length - 1 - 2 * (length * MAX_EDIT_PERCENT // 100)
                 likely = np.flatnonzero((known[length - 1 :] - known[: len(known) - length + 1] >= enough)[:n_words])
                 inside = np.lib.stride_tricks.sliding_window_view(pairs, length - 1)[likely]
@@ -133,14 +142,15 @@ class BenchmarkIndex:
             return
         starts, lengths = np.concatenate(starts), np.repeat(lengths, [len(s) for s in starts])
         done: dict[tuple[int, int], list[tuple[int, int]]] = defaultdict(list)
-        for keys, known_keys, numbers in zip(walk_keys(hashes, starts, lengths), self.keys, self.numbers):
+        for keys, known_keys, pieces in zip(walk_keys(hashes, starts, lengths), self.keys, self.pieces):
             low = np.searchsorted(known_keys, keys)
             high = np.searchsorted(known_keys, keys, side="right")
             for hit in np.flatnonzero(high > low).tolist():
                 start = int(starts[hit])
                 text = int(np.searchsorted(first, start, side="right")) - 1
-                for number in numbers[low[hit] : high[hit]].tolist():
-                    found = self._confirm(number, start, hashes, int(first[text]), int(first[text + 1]), done[text, number])
+                for piece in pieces[low[hit] : high[hit]].tolist():
+                    number, begin = int(self.item_of[piece]), start - int(self.offset[piece])
+                    found = self._confirm(number, begin, hashes, int(first[text]), int(first[text + 1]), done[text, number])
                     if found:
                         yield text, number, *found
 
@@ -151,8 +161,8 @@ class BenchmarkIndex:
         item = self.items[number]
         edits = len(item) * MAX_EDIT_PERCENT // 100
         low = max(begin, start - edits)
-        around = hashes[low : min(end, start + len(item) + edits)].tolist()
-        if len(set(item).difference(around)) > edits:  # each missing word takes an edit
+        around = hashes[low : max(low, min(end, start + len(item) + edits))]
+        if len(set(item.tolist()).difference(around.tolist())) > edits:  # each missing word takes an edit
             done.append((start, start + 1))
             return None
         changed, at, upto = closest_span(item, around)
@@ -211,7 +221,8 @@ def find_benchmark_passages(
     id_type, item_type = texts.schema["id"].dataType, items.schema[0].dataType
     schema = f"id {id_type.simpleString()}, item {item_type.simpleString()}, begin_word long, end_word long, edits long"
     found = [
-        texts.mapInArrow(_finder(BenchmarkIndex(*block), to_arrow_type(item_type)), schema) for block in _blocks(items)
+        staged(texts.mapInArrow(_finder(BenchmarkIndex(*block), to_arrow_type(item_type)), schema), "benchmark-passages")
+        for block in _blocks(items)
     ]
     if not found:
         return docs.sparkSession.createDataFrame([], schema).withColumnsRenamed({"id": id_col, "item": item_col})

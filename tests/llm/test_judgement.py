@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from frameweave.llm.decontamination import find_benchmark_passages
+from frameweave.llm.decontamination import closest_span, find_benchmark_passages
 from frameweave.llm.language_id import identify_languages, language_profiles
 from frameweave.llm.quality_model import BAD, GOOD, SILENT, pattern_posteriors, score_quality, train_quality_model
 from frameweave.llm.quality_rules import clean_lines
@@ -84,6 +84,41 @@ def test_benchmark_passage_that_lost_words_is_a_whole_text(spark, make):
         assert [tuple(r) for r in found] == [(7, item, 0, len(text), 1)]
 
 
+def test_closest_span_against_every_span():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            new = [i]
+            for j, y in enumerate(b, 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+            row = new
+        return row[-1]
+
+    draw = random.Random(9)
+    for _ in range(150):
+        item, text = (np.array(draw.choices(range(4), k=draw.randrange(least, 8)), dtype=np.uint64) for least in (1, 0))
+        edits, begin, end = closest_span(item, text)
+        spans = [(a, b) for a in range(len(text) + 1) for b in range(a, len(text) + 1)]
+        assert edits == min(distance(item, text[a:b]) for a, b in spans) == distance(item, text[begin:end])
+
+
+def test_benchmark_passages_with_all_allowed_edits(spark, make):
+    # Made-up leaks with a fifth of their words changed, left out or added; one item is very long.
+    draw = random.Random(6)
+    sizes = [draw.randrange(10, 80) for _ in range(150)] + [5000]
+    items = [(k, [f"w{draw.randrange(5000)}" for _ in range(size)]) for k, size in enumerate(sizes)]
+    rows = []
+    for k, words in items:
+        words = list(words)
+        for at in sorted(draw.sample(range(len(words)), len(words) // 5), reverse=True):
+            words[at : at + 1] = draw.choice([["edited"], [], [words[at], "added"]])
+        rows.append((k, " ".join(["before"] * 9 + words + ["after"] * 9)))
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in items], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_benchmark_passages(make(rows), benchmark).collect()}
+    assert found <= {(k, k) for k, _ in items} and (150, 150) in found
+    assert len(found) >= 0.9 * len(items)
+
+
 def test_languages(spark):
     letters = {"aa": "abcde", "bb": "cdefg"}
     draw = random.Random(4)
