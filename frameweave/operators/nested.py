@@ -17,7 +17,7 @@ is derived from that copy.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import (
@@ -109,6 +109,17 @@ def json_object_rows(df: DataFrame, column: str, value_name: str = "_doc") -> Da
     return parsed.where(json_object_text(text, F.col(value_name)))
 
 
+def select_from_documents(docs: DataFrame, columns: Sequence[Column]) -> DataFrame:
+    """Only ``columns``, taken from the parsed values that ``json_object_rows`` adds.
+
+    They come out of ``inline``, so that Spark takes the result to be as large
+    as the documents.  A plain select would be estimated by column widths, where
+    a VARIANT counts for 2 KB: the rest then seems tiny, and a join sends it
+    whole to the driver and to every task.
+    """
+    return docs.select(F.inline(F.array(F.struct(*columns)))) if columns else docs.select()
+
+
 # --- schema inference ----------------------------------------------------------------------
 
 def _variant_schema_to_ddl(text: str) -> str:

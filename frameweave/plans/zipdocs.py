@@ -22,6 +22,7 @@ from frameweave.operators.nested import (
     parse_json_rows,
     relationalize,
     select_from_collection,
+    select_from_documents,
 )
 from frameweave.operators.rows import filter_records
 from frameweave.operators.schema import resolve_choice
@@ -63,11 +64,11 @@ def zip_documents(texts: DataFrame) -> DataFrame:
             F.try_variant_get(e, "$.since", "bigint").alias("since"),
         )
 
-    return docs.select(
+    return select_from_documents(docs, [
         json_text(zip_v).alias("zip_text"),
         parse_long(json_text(zip_v)).alias("zip"),
         F.transform(elems, element).alias("customers"),
-    )
+    ])
 
 
 def customer_entries(spark: SparkSession, data_dir: str) -> DataFrame:

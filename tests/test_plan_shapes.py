@@ -95,3 +95,16 @@ def test_anti_join_runs_on_deduplicated_keys(spark, odd):
 def test_stock_split_scans_and_parses_once(spark, odd):
     plan = stock.stock_rows_split(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1 and plan.count("parseJson") == 1
+
+
+def estimated_bytes(df) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+@pytest.mark.parametrize("parse", [zipdocs.zip_documents])
+def test_parsed_documents_are_not_taken_for_small(spark, tmp_path, parse):
+    spark.createDataFrame([('{"zip": 75001, "customers": [{"id": 7, "address": "a"}]}',)], "json string").write.parquet(
+        f"{tmp_path}/zip_customers.parquet"
+    )
+    texts = zipdocs.zip_texts(spark, str(tmp_path))
+    assert estimated_bytes(parse(texts)) >= estimated_bytes(texts)
