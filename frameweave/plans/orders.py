@@ -11,6 +11,7 @@ single task.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 from datetime import datetime, timezone
@@ -47,6 +48,9 @@ NEXT_DAY_AIR_ZIP = 75034
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20231
 
+# Rows that one task groups in memory: about 600 bytes each.
+GROUPED_ROWS_PER_TASK = 500_000
+
 
 def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table_file(spark, data_dir, "order_feed")
@@ -274,10 +278,13 @@ def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders delivered in more than one differing version.
 
     A version is a distinct raw row; versions of one order_id are counted
-    after a single shuffle on order_id, which both aggregations reuse.
+    after a single shuffle on order_id, which both aggregations reuse.  Nearly
+    every row is a group of its own, so the number of tasks follows that of the rows.
     """
-    feed = order_feed(spark, data_dir).where(F.col("order_id").isNotNull())
-    versions = feed.repartition("order_id").groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    feed = order_feed(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(feed.count() / GROUPED_ROWS_PER_TASK))
+    by_order = feed.where(F.col("order_id").isNotNull()).repartition(tasks, "order_id")
+    versions = by_order.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_order = versions.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_versions"), F.sum("n").alias("n_rows")
     )

@@ -2,6 +2,7 @@
 native jobs, one shuffle where one suffices, broadcasts only of small sides."""
 
 import os
+import re
 
 import pytest
 
@@ -108,3 +109,12 @@ def test_parsed_documents_are_not_taken_for_small(spark, tmp_path, parse):
     )
     texts = zipdocs.zip_texts(spark, str(tmp_path))
     assert estimated_bytes(parse(texts)) >= estimated_bytes(texts)
+
+
+def test_order_corrections_take_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(orders, "GROUPED_ROWS_PER_TASK", 10)
+    rows = [(str(i % 900), "7", "YES", str(i // 950), "75001") for i in range(1000)]
+    spark.createDataFrame(rows, orders.FEED_COLUMNS).write.parquet(f"{tmp_path}/order_feed.parquet")
+    corrections = orders.order_corrections(spark, str(tmp_path))
+    assert re.search(r"hashpartitioning\(order_id#\d+, 100\)", plan(corrections))
+    assert {tuple(r) for r in corrections.collect()} == {(str(i), 2, 2) for i in range(50, 100)}
