@@ -373,8 +373,9 @@ def orders_outside_customer_zips(spark: SparkSession, data_dir: str) -> DataFram
     An address cross-check between the feed and the documents: distinct
     (order_id, customer_id, zip) of the feed, with all three readable as
     integers, whose customer appears in some document but never under that
-    zip.  Both sides are reduced to distinct keys before the joins; the
-    busy wholesale account is a skewed key that adaptive execution splits.
+    zip.  The known customers have no bound, so they are never broadcast.
+    Repeats go last and by the whole row: grouped where the joins leave them,
+    all orders of the busy wholesale account would be held in one task's memory.
     """
     listed = (
         customer_entries(spark, data_dir)
@@ -391,12 +392,13 @@ def orders_outside_customer_zips(spark: SparkSession, data_dir: str) -> DataFram
             parse_long("zipcode").alias("zip"),
         )
         .where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull() & F.col("zip").isNotNull())
-        .distinct()
     )
     return (
-        orders.join(known, "customer_id", "left_semi")
-        .join(listed, ["customer_id", "zip"], "left_anti")
+        orders.join(listed, ["customer_id", "zip"], "left_anti")
+        .join(known.hint("merge"), "customer_id", "left_semi")
         .select("order_id", "customer_id", "zip")
+        .repartition("order_id", "customer_id", "zip")
+        .distinct()
     )
 
 

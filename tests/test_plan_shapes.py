@@ -118,3 +118,20 @@ def test_order_corrections_take_more_tasks_for_more_rows(spark, tmp_path, monkey
     corrections = orders.order_corrections(spark, str(tmp_path))
     assert re.search(r"hashpartitioning\(order_id#\d+, 100\)", plan(corrections))
     assert {tuple(r) for r in corrections.collect()} == {(str(i), 2, 2) for i in range(50, 100)}
+
+
+def test_orders_of_one_customer_are_not_grouped_in_one_task(spark, tmp_path):
+    spark.createDataFrame([('{"zip": 75001, "customers": [{"id": 7, "address": "a"}]}',)], "json string").write.parquet(
+        f"{tmp_path}/zip_customers.parquet"
+    )
+    rows = [("1", "7", "YES", "0", "75001"), ("2", "7", "YES", "0", "75002"), ("2", "7", "NO", "1", "75002"),
+            ("3", "8", "NO", "1", "75002")]
+    spark.createDataFrame(rows, orders.FEED_COLUMNS).write.parquet(f"{tmp_path}/order_feed.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
+    try:
+        outside = zipdocs.orders_outside_customer_zips(spark, str(tmp_path))
+        assert "hashpartitioning(order_id" in plan(outside).split("SortMergeJoin", 1)[0]
+        assert [tuple(r) for r in outside.collect()] == [(2, 7, 75002)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
