@@ -225,7 +225,7 @@ def parse_json_rows(df: DataFrame, column: str, schema: StructType | None = None
     """
     schema = schema if schema is not None else infer_json_schema(df, column)
     docs = json_object_rows(df.select(P.column(column).alias("_text")), "_text")
-    return docs.select(*[_variant_field(F.col("_doc"), f).alias(f.name) for f in schema.fields])
+    return select_from_documents(docs, [_variant_field(F.col("_doc"), f).alias(f.name) for f in schema.fields])
 
 
 def _variant_field(v: Column, field: StructField) -> Column:

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from frameweave.operators.nested import parse_json_rows
 from frameweave.plans import charges, legislators, orders, people, stock, zipdocs
 
 
@@ -102,7 +103,7 @@ def estimated_bytes(df) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-@pytest.mark.parametrize("parse", [zipdocs.zip_documents])
+@pytest.mark.parametrize("parse", [lambda texts: parse_json_rows(texts, "json"), zipdocs.zip_documents])
 def test_parsed_documents_are_not_taken_for_small(spark, tmp_path, parse):
     spark.createDataFrame([('{"zip": 75001, "customers": [{"id": 7, "address": "a"}]}',)], "json string").write.parquet(
         f"{tmp_path}/zip_customers.parquet"
